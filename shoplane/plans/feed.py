@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from shoplane.functions.money import sum_cents
 from shoplane.functions.wire import decode_lines
-from shoplane.session import use_utc
+from shoplane.operators.merge import merge_into, read_merged
+from shoplane.session import use_utc, work_dir
 from shoplane.sources.tables import load_table
 
 KNOWN_EVENT_TYPES = ["AddToCart", "Purchase", "PageView", "RemoveFromCart"]
@@ -228,3 +229,33 @@ SELECT customer_id, count(*) AS events,
   COALESCE(sum(CASE WHEN event_type = 'Purchase' THEN {CENTS_SQL.format(p='price')} END), 0)::DECIMAL(20,2) AS spend
 FROM d JOIN firsts USING (line_id) GROUP BY customer_id
 """
+
+
+def land_lines(spark: SparkSession, decoded: DataFrame, target: str, buckets: int = 64) -> None:
+    """Merge decoded lines into the landed table keyed by line text; rejects to ``<target>_quarantine``.
+
+    A text already landed keeps the smallest ``line_id`` seen for it, so
+    redeliveries and re-runs add nothing, in any order or batching.
+    """
+    ok = decoded.filter(F.col("error").isNull()).select(*LANDED_COLUMNS)
+    fields = [c for c in LANDED_COLUMNS if c != "value"]
+    merge_into(spark, ok, target, ["value"], F.min(F.struct(*fields)), buckets)
+    rejects = rejected_lines(decoded)
+    merge_into(spark, rejects, f"{target}_quarantine", ["line_id"], F.min(F.struct("feed", "value", "error")), buckets)
+
+
+LANDED_COLUMNS = ["line_id", "value", "ts", "customer_id", "event_type", "product_id", "price"]
+
+
+def line_landing_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Land the decoded feed, one row per distinct accepted line text; returns the landed table."""
+    path = target or work_dir(spark, "landed_lines")
+    land_lines(spark, decoded_lines(spark, data_dir), path)
+    return read_merged(spark, path, LANDED_COLUMNS)
+
+
+LINE_LANDING_MERGE_SQL = f"""
+WITH d AS ({DECODED_LINES_SQL})
+SELECT line_id, value, ts, customer_id, event_type, product_id, price FROM d
+WHERE error IS NULL AND line_id IN (SELECT min(line_id) FROM d WHERE error IS NULL GROUP BY value)
+"""
