@@ -62,12 +62,11 @@ def synthetic_event_stream(
     done = threading.Event()
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        bounds = batch.agg(F.min("value").alias("lo"), F.max("value").alias("hi")).first()
-        if bounds["lo"] is None:
-            return
-        ids = spark.read.parquet(index).filter(F.col("position").between(bounds["lo"], bounds["hi"]))
+        # rate-micro-batch: micro-batch k carries offsets [k*r, (k+1)*r), also after a restart.
+        lo, hi = batch_id * rows_per_batch, (batch_id + 1) * rows_per_batch - 1
+        ids = spark.read.parquet(index).filter(F.col("position").between(lo, hi))
         write_batch(generate_events(ids, seed=seed), batch_id, out)
-        if bounds["hi"] >= n - 1:
+        if hi >= n - 1:
             done.set()
 
     pace = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch).load()
