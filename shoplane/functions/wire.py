@@ -69,18 +69,22 @@ def parse_price(text: Column) -> Column:
 
 
 def parse_event_time(text: Column) -> Column:
-    """An event-time field as a UTC TIMESTAMP, or null when unreadable."""
+    """An event-time field as a UTC TIMESTAMP, or null when unreadable.
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TS_PATTERN, i)
+    One pattern check, then fixed-width fields; an impossible date or time
+    (30 February, hour 24) gives null.
+    """
+
+    def digits(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).cast("int")
 
     ts = F.try_make_timestamp(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        part(6).cast("decimal(16,6)"),
+        digits(1, 4),
+        digits(6, 2),
+        digits(9, 2),
+        digits(12, 2),
+        digits(15, 2),
+        F.substring(text, 18, 6).cast("decimal(16,6)"),
         F.lit("UTC"),
     )
     return F.when(text.rlike(TS_PATTERN), ts)
@@ -99,7 +103,7 @@ def decode_lines(df: DataFrame, col: str = "value", on_error: str = "flag") -> D
     fields = F.col("_fields")
     n = F.coalesce(F.size(fields), F.lit(0))
     error = F.when(line.isNull() | (n != 5), F.lit(ERROR_FIELD_COUNT)).when(
-        parse_price(F.get(fields, 4)).isNull(), F.lit(ERROR_PRICE)
+        F.col("_price").isNull(), F.lit(ERROR_PRICE)
     )
     if on_error == "fail":
         message = F.concat(F.lit("undecodable wire line ("), error, F.lit("): "), F.coalesce(line, F.lit("NULL")))
@@ -107,14 +111,15 @@ def decode_lines(df: DataFrame, col: str = "value", on_error: str = "flag") -> D
     ok = F.col("error").isNull()
     return (
         df.withColumn("_fields", split_fields(line))
+        .withColumn("_price", parse_price(F.get(fields, 4)))
         .withColumn("error", error)
         .withColumn("ts_text", F.when(ok, F.get(fields, 0)))
         .withColumn("ts", parse_event_time(F.col("ts_text")))
         .withColumn("customer_id", F.when(ok, F.get(fields, 1)))
         .withColumn("event_type", F.when(ok, F.get(fields, 2)))
         .withColumn("product_id", F.when(ok, F.get(fields, 3)))
-        .withColumn("price", F.when(ok, parse_price(F.get(fields, 4))))
-        .select(*[c for c in df.columns if c not in DECODED_COLUMNS and c != "_fields"], *DECODED_COLUMNS)
+        .withColumn("price", F.when(ok, F.col("_price")))
+        .select(*[c for c in df.columns if c not in DECODED_COLUMNS and c not in ("_fields", "_price")], *DECODED_COLUMNS)
     )
 
 

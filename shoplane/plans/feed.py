@@ -61,12 +61,17 @@ def decoded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summarize_event_types(decoded: DataFrame) -> DataFrame:
-    """Accepted lines and their value per event type, repeats counted each time."""
-    return (
-        decoded.filter(F.col("error").isNull())
-        .groupBy("event_type")
-        .agg(F.count(F.lit(1)).alias("events"), sum_cents("price").alias("total_price"))
+    """Accepted lines and their value per event type, repeats counted each time.
+
+    Rejects carry a null event type and are counted out with conditional
+    aggregates rather than a filter, so the decoding runs once per line
+    (a filter would be pushed below the decoding and repeat it).
+    """
+    ok = F.col("error").isNull()
+    grouped = decoded.groupBy("event_type").agg(
+        F.count_if(ok).alias("events"), sum_cents(F.when(ok, F.col("price"))).alias("total_price")
     )
+    return grouped.filter(F.col("events") > 0)
 
 
 def event_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,22 +115,35 @@ SELECT line_id, feed, value, error FROM ({DECODED_LINES_SQL}) d WHERE error IS N
 """
 
 
-def first_copies(lines: DataFrame) -> DataFrame:
-    """``line_id`` of the first delivery of each distinct line text."""
-    return lines.groupBy("value").agg(F.min("line_id").alias("line_id")).select("line_id")
+def first_copies(lines: DataFrame, *carry: str) -> DataFrame:
+    """The first delivery (smallest ``line_id``) of each distinct line text, with ``carry`` columns.
+
+    A grouped minimum: Spark reduces each text map-side before the shuffle, so
+    a text delivered very many times (all empty lines are one text) costs one
+    row per map task, not one row per copy.
+    """
+    first = lines.groupBy("value").agg(F.min(F.struct("line_id", *carry)).alias("_first"))
+    return first.select("value", "_first.*")
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed: lines, rejects by reason, accepted lines without a readable time, redeliveries."""
+    """Per feed: lines, rejects by reason, accepted lines without a readable time, redeliveries.
+
+    Redeliveries per feed = lines of the feed minus first copies that came on
+    it; both sides are aggregates, so the line table is never joined to itself.
+    """
     decoded = decoded_lines(spark, data_dir)
-    firsts = first_copies(decoded.select("line_id", "value")).withColumn("_first", F.lit(True))
-    flagged = decoded.join(firsts, "line_id", "left")
-    return flagged.groupBy("feed").agg(
+    per_feed = decoded.groupBy("feed").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("error") == "field_count").alias("field_count_errors"),
         F.count_if(F.col("error") == "price").alias("price_errors"),
         F.count_if(F.col("error").isNull() & F.col("ts").isNull()).alias("no_time"),
-        F.count_if(F.col("_first").isNull()).alias("repeats"),
+    )
+    firsts = first_copies(decoded.select("line_id", "feed", "value"), "feed")
+    firsts_per_feed = firsts.groupBy("feed").agg(F.count(F.lit(1)).alias("_firsts"))
+    return per_feed.join(firsts_per_feed, "feed", "left").select(
+        "feed", "lines", "field_count_errors", "price_errors", "no_time",
+        (F.col("lines") - F.coalesce(F.col("_firsts"), F.lit(0))).alias("repeats"),
     )
 
 
@@ -189,11 +207,11 @@ FROM event_lines GROUP BY value HAVING count(*) >= 2
 def unknown_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-type texts of accepted lines that are not one of the four known types."""
     d = decoded_lines(spark, data_dir)
-    return (
-        d.filter(F.col("error").isNull() & ~F.col("event_type").isin(KNOWN_EVENT_TYPES))
-        .groupBy("event_type")
-        .agg(F.count(F.lit(1)).alias("lines"), F.min("line_id").alias("first_line_id"))
+    unknown = F.col("error").isNull() & ~F.col("event_type").isin(KNOWN_EVENT_TYPES)
+    grouped = d.groupBy("event_type").agg(
+        F.count_if(unknown).alias("lines"), F.min(F.when(unknown, F.col("line_id"))).alias("first_line_id")
     )
+    return grouped.filter(F.col("lines") > 0)
 
 
 UNKNOWN_EVENT_TYPES_SQL = f"""
@@ -204,15 +222,21 @@ GROUP BY event_type
 """
 
 
-def distinct_accepted_lines(decoded: DataFrame) -> DataFrame:
-    """One accepted line per distinct text: the copy with the smallest ``line_id``."""
-    ok = decoded.filter(F.col("error").isNull())
-    return ok.join(first_copies(ok.select("line_id", "value")), "line_id", "left_semi")
+def distinct_accepted_lines(decoded: DataFrame, *columns: str) -> DataFrame:
+    """One accepted line per distinct text (the copy with the smallest ``line_id``), with ``columns``.
+
+    Decoded fields are functions of the text, so every copy carries the same
+    ones.  Rejects are set aside inside the aggregate, not by a filter, so
+    the decoding runs once per line.
+    """
+    ok = F.col("error").isNull()
+    first = decoded.groupBy("value").agg(F.min(F.when(ok, F.struct("line_id", *columns))).alias("_first"))
+    return first.filter(F.col("_first").isNotNull()).select("value", "_first.*")
 
 
 def customer_activity_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer, from the raw feed without rejects and redelivered copies."""
-    events = distinct_accepted_lines(decoded_lines(spark, data_dir))
+    events = distinct_accepted_lines(decoded_lines(spark, data_dir), "customer_id", "event_type", "price")
     purchase = F.col("event_type") == "Purchase"
     return events.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("events"),
@@ -235,13 +259,18 @@ def land_lines(spark: SparkSession, decoded: DataFrame, target: str, buckets: in
     """Merge decoded lines into the landed table keyed by line text; rejects to ``<target>_quarantine``.
 
     A text already landed keeps the smallest ``line_id`` seen for it, so
-    redeliveries and re-runs add nothing, in any order or batching.
+    redeliveries and re-runs add nothing, in any order or batching.  The
+    decoded batch is persisted while it feeds both tables.
     """
-    ok = decoded.filter(F.col("error").isNull()).select(*LANDED_COLUMNS)
-    fields = [c for c in LANDED_COLUMNS if c != "value"]
-    merge_into(spark, ok, target, ["value"], F.min(F.struct(*fields)), buckets)
-    rejects = rejected_lines(decoded)
-    merge_into(spark, rejects, f"{target}_quarantine", ["line_id"], F.min(F.struct("feed", "value", "error")), buckets)
+    decoded = decoded.persist()
+    try:
+        ok = decoded.filter(F.col("error").isNull()).select(*LANDED_COLUMNS)
+        fields = [c for c in LANDED_COLUMNS if c != "value"]
+        merge_into(spark, ok, target, ["value"], F.min(F.struct(*fields)), buckets)
+        rejects = rejected_lines(decoded)
+        merge_into(spark, rejects, f"{target}_quarantine", ["line_id"], F.min(F.struct("feed", "value", "error")), buckets)
+    finally:
+        decoded.unpersist()
 
 
 LANDED_COLUMNS = ["line_id", "value", "ts", "customer_id", "event_type", "product_id", "price"]
