@@ -4,8 +4,10 @@ The table is stored partitioned by ``_bucket`` = a hash of the key modulo a
 fixed bucket count.  A merge reads only the buckets its batch touches
 (dynamic partition pruning on a semi-join with the batch's buckets), picks
 one winner per key among old and new rows with an algebraic aggregate,
-snapshots the result (cutting the plan's dependency on the files about to be
-replaced) and overwrites exactly those bucket folders.  Untouched buckets
+snapshots the result when the table already exists (cutting the plan's
+dependency on the files about to be replaced) and overwrites exactly those
+bucket folders, one file per bucket: after the merge a key is one row, so a
+bucket cannot be skewed by a hot key.  Untouched buckets
 keep their files.  Since the winner is a max or min over a total order, the
 result does not depend on batch order or on applying a batch twice.
 
@@ -55,9 +57,13 @@ def merge_into(
         old = existing.join(F.broadcast(touched), BUCKET_COL, "left_semi").select(*columns, BUCKET_COL)
         batch = old.unionByName(batch)
     merged = batch.groupBy(BUCKET_COL, *keys).agg(winner.alias("_w")).select(BUCKET_COL, *keys, "_w.*")
-    merged = snapshot(merged.select(*columns, BUCKET_COL))
+    merged = merged.select(*columns, BUCKET_COL)
+    if existing is not None:
+        # The plan reads files that the write below replaces: store the result first.
+        merged = snapshot(merged)
     (
-        merged.write.mode("overwrite")
+        merged.repartition(buckets, BUCKET_COL)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET_COL)
         .parquet(target)

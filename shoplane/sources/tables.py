@@ -77,11 +77,12 @@ def stream_table(
 ) -> DataFrame:
     """Read table ``name`` as a stream of its files, with the declared schema.
 
-    The table's files are picked from ``data_dir`` by name, so a table stored
-    as one Parquet file streams as well as a folder of files does; files that
-    arrive later are picked up by the next micro-batch.
+    The table's files are picked from ``data_dir`` by name: ``<name>.parquet``
+    and any later ``<name>.<suffix>.parquet`` delivered beside it, each picked
+    up once, by the next micro-batch after it arrives.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    pattern = name + "{,.*}.parquet"
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir)

@@ -72,3 +72,40 @@ def test_synthetic_stream_and_round_trip(spark, sf0001, tmp_path):
     rt_target = str(tmp_path / "rt")
     _same_rows(ssyn.synthetic_feed_roundtrip(spark, sf0001, target=rt_target), want)
     _same_rows(ssyn.synthetic_feed_roundtrip(spark, sf0001, target=rt_target), want)
+
+
+def _split_table(src_dir, dst_dir, name, key):
+    import duckdb
+
+    con = duckdb.connect()
+    src = f"{src_dir}/{name}.parquet"
+    mid = con.execute(f"SELECT median({key}) FROM read_parquet('{src}')").fetchone()[0]
+    con.execute(f"COPY (SELECT * FROM read_parquet('{src}') WHERE {key} <= {mid}) TO '{dst_dir}/{name}.parquet' (FORMAT PARQUET)")
+    return lambda: con.execute(
+        f"COPY (SELECT * FROM read_parquet('{src}') WHERE {key} > {mid}) TO '{dst_dir}/{name}.0002.parquet' (FORMAT PARQUET)")
+
+
+def test_restart_with_late_files(spark, sf001, tmp_path):
+    data = tmp_path / "data"
+    data.mkdir()
+    deliver_rest = _split_table(sf001, str(data), "event_lines", "line_id")
+    deliver_attrs = _split_table(sf001, str(data), "event_attrs", "event_id")
+    jobs = {
+        "dedup": sfeed.stream_line_dedup,
+        "ingest": sfeed.stream_event_ingest,
+        "counts": sfeed.stream_event_type_counts,
+        "land": sfeed.stream_partitioned_landing,
+        "attrs": sattrs.stream_attr_parse,
+    }
+    for name, job in jobs.items():
+        job(spark, str(data), str(tmp_path / name))
+    deliver_rest()
+    deliver_attrs()
+    got = {name: job(spark, str(data), str(tmp_path / name)) for name, job in jobs.items()}
+    assert_same(got["dedup"], sf001, "SELECT min(line_id), arg_min(feed, line_id), value FROM event_lines GROUP BY value")
+    _same_rows(got["ingest"].drop("elapsed_ms"), feed.event_line_decode(spark, sf001))
+    _same_rows(got["counts"], feed.event_type_summary(spark, sf001))
+    batch = feed.event_line_decode(spark, sf001).filter("error IS NULL").select(
+        "line_id", "ts", "customer_id", "event_type", "product_id", "price", F.to_date("ts").alias("event_date"))
+    _same_rows(got["land"], batch)
+    _same_rows(got["attrs"], attrs.attr_json_parse(spark, sf001))
