@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplane.operators.materialize import cache_fully, narrow
+from shoplane.operators.materialize import cache_fully, narrow, partition_sizes
 from shoplane.operators.sampling import bernoulli_sample as _bernoulli
 from shoplane.operators.sampling import first_n, hash_sample
 from shoplane.operators.udfs import costly_null_function, row_udf
@@ -71,7 +71,7 @@ def narrow_partitions(spark: SparkSession, data_dir: str, n: int | None = None)
 def partition_profile(spark: SparkSession, data_dir: str, partitions: int = 200) -> DataFrame:
     """Rows per partition after hash-partitioning the events by customer id."""
     regrouped = _events(spark, data_dir).select("customer_id").repartition(partitions, "customer_id")
-    return regrouped.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count(F.lit(1)).alias("rows"))
+    return partition_sizes(regrouped)
 
 
 def first_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

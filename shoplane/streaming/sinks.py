@@ -60,6 +60,27 @@ def land_stream(
     )
 
 
+def start_stream(
+    stream: DataFrame,
+    fmt: str = "console",
+    output_mode: str = "append",
+    checkpoint: str | None = None,
+    trigger: dict | None = None,
+    **options,
+) -> StreamingQuery:
+    """Start ``stream`` on any sink format (``console`` prints every row untruncated by default)."""
+    writer = stream.writeStream.format(fmt).outputMode(output_mode)
+    if fmt == "console":
+        writer = writer.option("truncate", False)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    for key, val in options.items():
+        writer = writer.option(key, val)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
 def read_landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The rows landed under ``path`` (without the batch column); empty when nothing landed yet."""
     try:

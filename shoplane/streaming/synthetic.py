@@ -25,6 +25,7 @@ from shoplane.functions.wire import decode_lines
 from shoplane.operators.numbering import sequence_numbers
 from shoplane.plans.synthetic import encode_events, write_lines
 from shoplane.session import use_utc, work_dir
+from shoplane.sources.lines import line_stream
 from shoplane.sources.synthetic import generate_events
 from shoplane.sources.tables import SHOP_EVENTS, load_table
 from shoplane.streaming.sinks import land_stream, read_landed, run, to_folder, write_batch
@@ -95,7 +96,7 @@ def synthetic_feed_roundtrip(spark: SparkSession, data_dir: str, seed: int = 42,
         encoded.write.mode("overwrite").parquet(index)
         write_lines(encoded, lines_dir)
     line_ids = spark.read.parquet(index)
-    stream = decode_lines(spark.readStream.schema("value string").text(lines_dir))
+    stream = decode_lines(line_stream(spark, lines_dir))
     events = stream.join(line_ids, stream["value"] == line_ids["line"]).select(
         "event_id", "ts", "customer_id", "event_type", "product_id", "price", "error"
     )

@@ -109,3 +109,18 @@ def test_restart_with_late_files(spark, sf001, tmp_path):
         "line_id", "ts", "customer_id", "event_type", "product_id", "price", F.to_date("ts").alias("event_date"))
     _same_rows(got["land"], batch)
     _same_rows(got["attrs"], attrs.attr_json_parse(spark, sf001))
+
+
+def test_line_stream_to_console_and_memory(spark, tmp_path):
+    from shoplane.functions.wire import decode_lines
+    from shoplane.sources.lines import line_stream
+    from shoplane.streaming.sinks import start_stream
+
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    (folder / "a.txt").write_text("(2024-01-15 10:20:30.123,CId7,Purchase,PId42,19.99)\nbad line\n")
+    decoded = decode_lines(line_stream(spark, str(folder)))
+    q = start_stream(decoded, "memory", "update", str(tmp_path / "ck"), {"availableNow": True}, queryName="decoded_lines")
+    q.awaitTermination()
+    rows = {r.value: r for r in spark.sql("SELECT * FROM decoded_lines").collect()}
+    assert rows["bad line"].error == "field_count" and rows["(2024-01-15 10:20:30.123,CId7,Purchase,PId42,19.99)"].price == 19.99
