@@ -288,3 +288,32 @@ WITH d AS ({DECODED_LINES_SQL})
 SELECT line_id, value, ts, customer_id, event_type, product_id, price FROM d
 WHERE error IS NULL AND line_id IN (SELECT min(line_id) FROM d WHERE error IS NULL GROUP BY value)
 """
+
+
+def arrival_lag_profile(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per feed: how long accepted events take to arrive, to choose a stream watermark.
+
+    Over accepted lines with a readable event time: lines, approximate 50th,
+    95th and 99th percentile of ``received_at - ts`` in seconds (one pass of
+    mergeable quantile sketches), the largest lag, and the share of lines that
+    arrive more than an hour late.
+    """
+    d = decoded_lines(spark, data_dir)
+    lag = F.unix_micros("received_at") - F.unix_micros("ts")
+    timed = F.col("error").isNull() & F.col("ts").isNotNull()
+    lag_s = F.when(timed, lag / F.lit(1_000_000.0))
+    grouped = d.groupBy("feed").agg(
+        F.count_if(timed).alias("lines"),
+        F.percentile_approx(lag_s, [0.5, 0.95, 0.99], accuracy).alias("_q"),
+        F.max(lag_s).alias("max_lag_s"),
+        F.count_if(timed & (lag > F.lit(3_600_000_000))).alias("_late"),
+    )
+    return grouped.filter(F.col("lines") > 0).select(
+        "feed",
+        "lines",
+        F.col("_q")[0].alias("p50_lag_s"),
+        F.col("_q")[1].alias("p95_lag_s"),
+        F.col("_q")[2].alias("p99_lag_s"),
+        "max_lag_s",
+        (F.col("_late") / F.col("lines")).alias("late_share"),
+    )

@@ -233,3 +233,39 @@ SELECT customer_id, product_id, last_add_ts FROM (
   FROM shop_events WHERE ts IS NOT NULL GROUP BY 1, 2)
 WHERE last_add_ts IS NOT NULL AND (last_purchase IS NULL OR last_purchase < last_add_ts)
 """
+
+
+def daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC event date: page views, cart adds, purchases, buying customers and step conversions.
+
+    Event types compare exactly; rows with an unreadable time are left out.
+    ``cart_rate`` = cart adds / page views and ``purchase_rate`` = purchases /
+    cart adds, null when the denominator is 0.
+    """
+    e = shop_events(spark, data_dir).filter(F.col("ts").isNotNull())
+    t = F.col("event_type")
+    daily = e.groupBy(F.to_date("ts").alias("event_date")).agg(
+        F.count_if(t == "PageView").alias("page_views"),
+        F.count_if(t == "AddToCart").alias("cart_adds"),
+        F.count_if(t == "Purchase").alias("purchases"),
+        F.count_distinct(F.when(t == "Purchase", F.col("customer_id"))).alias("buying_customers"),
+    )
+    return daily.select(
+        "*",
+        F.try_divide(F.col("cart_adds"), F.col("page_views")).alias("cart_rate"),
+        F.try_divide(F.col("purchases"), F.col("cart_adds")).alias("purchase_rate"),
+    )
+
+
+DAILY_FUNNEL_SQL = """
+SELECT CAST(timezone('UTC', ts) AS DATE) AS event_date,
+  count(*) FILTER (WHERE event_type = 'PageView') AS page_views,
+  count(*) FILTER (WHERE event_type = 'AddToCart') AS cart_adds,
+  count(*) FILTER (WHERE event_type = 'Purchase') AS purchases,
+  count(DISTINCT customer_id) FILTER (WHERE event_type = 'Purchase') AS buying_customers,
+  CASE WHEN count(*) FILTER (WHERE event_type = 'PageView') > 0
+       THEN count(*) FILTER (WHERE event_type = 'AddToCart') / count(*) FILTER (WHERE event_type = 'PageView') END AS cart_rate,
+  CASE WHEN count(*) FILTER (WHERE event_type = 'AddToCart') > 0
+       THEN count(*) FILTER (WHERE event_type = 'Purchase') / count(*) FILTER (WHERE event_type = 'AddToCart') END AS purchase_rate
+FROM shop_events WHERE ts IS NOT NULL GROUP BY 1
+"""

@@ -51,3 +51,9 @@ def test_approx_distinct_within_bound(spark, data_root, which):
         e = exact[r.event_type]
         assert r.events == e.events
         assert abs(r.customers_approx - e.customers) <= 0.05 * e.customers + 2
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_daily_funnel(spark, data_root, which):
+    d = f"{data_root}/{which}"
+    assert_same(shop.daily_funnel(spark, d), d, shop.DAILY_FUNNEL_SQL)
