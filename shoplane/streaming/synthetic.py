@@ -31,12 +31,23 @@ from shoplane.sources.tables import SHOP_EVENTS, load_table
 from shoplane.streaming.sinks import land_stream, read_landed, run, to_folder, write_batch
 
 
+# Ids per folder of the position index; a micro-batch reads one or two folders.
+INDEX_BLOCK = 100_000
+
+
 def numbered_ids(spark: SparkSession, data_dir: str, path: str) -> int:
-    """Store the event ids with a dense 0-based position, sorted by it; returns the id count."""
+    """Store the event ids with a dense 0-based position in folders of ``INDEX_BLOCK`` positions.
+
+    Returns the id count.  The folders let a micro-batch prune to its slice at
+    planning time instead of opening every file of the index.
+    """
     ids = load_table(spark, data_dir, "shop_events").select("event_id")
     numbered = sequence_numbers(ids, [F.col("event_id").asc()], name="position")
     numbered = numbered.select((F.col("position") - 1).alias("position"), "event_id")
-    numbered.sortWithinPartitions("position").write.mode("overwrite").parquet(path)
+    numbered = numbered.withColumn("block", F.floor(F.col("position") / F.lit(INDEX_BLOCK)).cast("bigint"))
+    # One sorted file per block: a block holds at most INDEX_BLOCK ids, so no task grows with the table.
+    blocks = numbered.repartition("block").sortWithinPartitions("position")
+    blocks.write.mode("overwrite").partitionBy("block").parquet(path)
     return spark.read.parquet(path).count()
 
 
@@ -65,8 +76,10 @@ def synthetic_event_stream(
     def emit(batch: DataFrame, batch_id: int) -> None:
         # rate-micro-batch: micro-batch k carries offsets [k*r, (k+1)*r), also after a restart.
         lo, hi = batch_id * rows_per_batch, (batch_id + 1) * rows_per_batch - 1
-        ids = spark.read.parquet(index).filter(F.col("position").between(lo, hi))
-        write_batch(generate_events(ids, seed=seed), batch_id, out)
+        ids = spark.read.parquet(index).filter(
+            F.col("block").between(lo // INDEX_BLOCK, hi // INDEX_BLOCK) & F.col("position").between(lo, hi)
+        )
+        write_batch(generate_events(ids, seed=seed).coalesce(1), batch_id, out)
         if hi >= n - 1:
             done.set()
 
