@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplane.operators.materialize import cache_fully, narrow, partition_sizes
 from shoplane.operators.sampling import bernoulli_sample as _bernoulli
