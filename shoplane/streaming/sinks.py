@@ -25,7 +25,8 @@ def write_batch(batch: DataFrame, batch_id: int, path: str, partition_by: list[s
     keys = list(partition_by or [])
     out = batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
     if keys:
-        out = out.repartition(*keys)
+        # Few files per key and batch; adaptive execution splits a hot key over several tasks.
+        out = out.hint("rebalance", *keys)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

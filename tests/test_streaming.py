@@ -124,3 +124,30 @@ def test_line_stream_to_console_and_memory(spark, tmp_path):
     q.awaitTermination()
     rows = {r.value: r for r in spark.sql("SELECT * FROM decoded_lines").collect()}
     assert rows["bad line"].error == "field_count" and rows["(2024-01-15 10:20:30.123,CId7,Purchase,PId42,19.99)"].price == 19.99
+
+
+def test_windowed_counts_equal_closed_batch_windows(spark, sf0001, tmp_path):
+    got = sfeed.stream_windowed_type_counts(spark, sf0001, str(tmp_path / "w"), watermark="1 hour")
+    timed = feed.event_line_decode(spark, sf0001).filter("error IS NULL AND ts IS NOT NULL")
+    max_ts = timed.agg(F.max("ts")).first()[0]
+    # One micro-batch: nothing is late yet, and windows closed by the final watermark are emitted.
+    want = (
+        timed.groupBy(F.window("ts", "1 hour"), "event_type").agg(F.count(F.lit(1)).alias("events"))
+        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "event_type", "events")
+        .filter(F.col("window_end") <= F.lit(max_ts) - F.expr("INTERVAL 1 HOUR"))
+    )
+    _same_rows(got, want)
+
+
+def test_elapsed_grows_across_restart(spark, sf001, tmp_path):
+    data = tmp_path / "data"
+    data.mkdir()
+    deliver_rest = _split_table(sf001, str(data), "event_lines", "line_id")
+    target = str(tmp_path / "elapsed")
+    first = {r.line_id: r.elapsed_ms for r in sfeed.stream_elapsed_stamp(spark, str(data), target).collect()}
+    deliver_rest()
+    both = {r.line_id: r.elapsed_ms for r in sfeed.stream_elapsed_stamp(spark, str(data), target).collect()}
+    assert len(both) == spark.read.parquet(f"{sf001}/event_lines.parquet").count()
+    assert all(both[k] == v for k, v in first.items())
+    later = [v for k, v in both.items() if k not in first]
+    assert min(later) >= max(first.values()) >= 0
