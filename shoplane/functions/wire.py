@@ -34,6 +34,7 @@ ERROR_PRICE = "price"
 DECODED_COLUMNS = ["ts_text", "ts", "customer_id", "event_type", "product_id", "price", "error"]
 
 # White space accepted around a price: space, tab, LF, VT, FF, CR.
+_WS_CHARS = " \t\n\x0b\f\r"
 _WS = r"[\t\n\x0B\f\r ]"
 # A decimal number with optional sign and exponent, or NaN / Infinity.
 PRICE_PATTERN = (
@@ -58,14 +59,13 @@ def strip_parentheses(line: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """Fields of a line, after stripping parentheses and dropping trailing empty fields."""
     body = strip_parentheses(line)
-    return F.split(F.regexp_replace(body, r",+\z", ""), ",", -1)
+    return F.split(F.rtrim(body, F.lit(",")), ",", -1)
 
 
 def parse_price(text: Column) -> Column:
     """A price field as DOUBLE, or null when it is not a decimal number."""
     valid = text.rlike(PRICE_PATTERN)
-    cleaned = F.regexp_replace(text, r"^" + _WS + r"+|" + _WS + r"+\z", "")
-    return F.when(valid, cleaned.try_cast("double"))
+    return F.when(valid, F.trim(text, F.lit(_WS_CHARS)).try_cast("double"))
 
 
 def parse_event_time(text: Column) -> Column:
