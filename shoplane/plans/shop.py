@@ -98,7 +98,7 @@ def hourly_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOURLY_TYPE_COUNTS_SQL = """
-SELECT date_trunc('hour', ts) AS window_start, event_type, count(*) AS events
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', ts))) AS window_start, event_type, count(*) AS events
 FROM shop_events WHERE ts IS NOT NULL GROUP BY 1, 2
 """
 
