@@ -41,7 +41,7 @@ PRICE_PATTERN = (
     r"^" + _WS + r"*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)" + _WS + r"*\z"
 )
 # Event time: yyyy-MM-dd HH:mm:ss with 1 to 3 optional fraction digits.
-TS_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}(\.[0-9]{1,3})?)\z"
+TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -123,10 +123,6 @@ def decode_lines(df: DataFrame, col: str = "value", on_error: str = "flag") -> D
     )
 
 
-def accepted(df: DataFrame) -> DataFrame:
-    return df.filter(F.col("error").isNull())
-
-
 def format_event_time(ts: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss.fff`` in the session zone, fraction zeros trimmed to one digit."""
     full = F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSS")
