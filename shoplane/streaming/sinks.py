@@ -22,11 +22,13 @@ BATCH_COL = "_batch"
 
 
 def write_batch(batch: DataFrame, batch_id: int, path: str, partition_by: list[str] | None = None) -> None:
+    """Write one micro-batch so that re-running it replaces exactly its own output."""
     keys = list(partition_by or [])
-    out = batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
-    if keys:
-        # Few files per key and batch; adaptive execution splits a hot key over several tasks.
-        out = out.hint("rebalance", *keys)
+    if not keys:
+        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COL}={batch_id}")
+        return
+    # Few files per key and batch; adaptive execution splits a hot key over several tasks.
+    out = batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")).hint("rebalance", *keys)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -71,12 +71,13 @@ def synthetic_event_stream(
         n = spark.read.parquet(index).count()
     except Exception:
         n = numbered_ids(spark, data_dir, index)
+    positions = spark.read.parquet(index)
     done = threading.Event()
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         # rate-micro-batch: micro-batch k carries offsets [k*r, (k+1)*r), also after a restart.
         lo, hi = batch_id * rows_per_batch, (batch_id + 1) * rows_per_batch - 1
-        ids = spark.read.parquet(index).filter(
+        ids = positions.filter(
             F.col("block").between(lo // INDEX_BLOCK, hi // INDEX_BLOCK) & F.col("position").between(lo, hi)
         )
         write_batch(generate_events(ids, seed=seed).coalesce(1), batch_id, out)
