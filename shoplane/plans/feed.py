@@ -260,7 +260,8 @@ def land_lines(spark: SparkSession, decoded: DataFrame, target: str, buckets: in
 
     A text already landed keeps the smallest ``line_id`` seen for it, so
     redeliveries and re-runs add nothing, in any order or batching.  The
-    decoded batch is persisted while it feeds both tables.
+    decoded batch is persisted while it feeds both tables; the quarantine,
+    a small share of the feed, uses an eighth of the buckets.
     """
     decoded = decoded.persist()
     try:
@@ -268,7 +269,10 @@ def land_lines(spark: SparkSession, decoded: DataFrame, target: str, buckets: in
         fields = [c for c in LANDED_COLUMNS if c != "value"]
         merge_into(spark, ok, target, ["value"], F.min(F.struct(*fields)), buckets)
         rejects = rejected_lines(decoded)
-        merge_into(spark, rejects, f"{target}_quarantine", ["line_id"], F.min(F.struct("feed", "value", "error")), buckets)
+        quarantine_buckets = max(1, buckets // 8)
+        merge_into(
+            spark, rejects, f"{target}_quarantine", ["line_id"], F.min(F.struct("feed", "value", "error")), quarantine_buckets
+        )
     finally:
         decoded.unpersist()
 
