@@ -3,11 +3,12 @@
 All of them decode with :func:`shoplane.functions.wire.decode_lines`, so a
 line is accepted or rejected by exactly the same rule everywhere, in batch and
 in streaming.  Counting jobs aggregate with partial (map-side) aggregation,
-so a hot feed or a hot customer never lands whole in one task; jobs that need
-"the first copy of a line text" aggregate the text to its smallest
-``line_id`` and join back on the unique ``line_id``, never on the text, so a
-text repeated many times (all empty lines are one text) cannot skew a join.
-"""
+so a hot feed or a hot customer never lands whole in one task, and set
+rejects aside inside the aggregates rather than with a filter, which Catalyst
+would push below the decoding and evaluate twice.  "The first copy of a line
+text" is a grouped minimum of ``(line_id, ...)`` per text, reduced map-side,
+so a text delivered very many times (all empty lines are one text) costs one
+row per map task; no job joins the feed to itself on the text."""
 
 from __future__ import annotations
 
