@@ -79,6 +79,9 @@ def first_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 
 FIRST_ROWS_SQL = "SELECT * FROM shop_events ORDER BY event_id LIMIT 20"
+FIRST_2000_ROWS_SQL = "SELECT * FROM shop_events ORDER BY event_id LIMIT 2000"
+ALL_EVENTS_SQL = "SELECT * FROM shop_events"
+NULL_RESULT_PER_EVENT_SQL = "SELECT event_id, CAST(NULL AS VARCHAR) AS result FROM shop_events"
 
 
 def bernoulli_sample(spark: SparkSession, data_dir: str, fraction: float = 0.02) -> DataFrame:
