@@ -126,3 +126,11 @@ def test_line_landing_merge_idempotent(spark, data_root, which, tmp_path):
     assert_same(spark.read.parquet(target).select(*feed.LANDED_COLUMNS), d, feed.LINE_LANDING_MERGE_SQL)
     q = spark.read.parquet(f"{target}_quarantine")
     assert q.count() == decoded.filter("error IS NOT NULL").count()
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_attr_jobs_match_sql(spark, data_root, which):
+    d = f"{data_root}/{which}"
+    assert_same(attrs.attr_json_parse(spark, d), d, attrs.ATTR_JSON_PARSE_SQL)
+    assert_same(attrs.attr_json_flag_mismatch(spark, d), d, attrs.ATTR_JSON_FLAG_MISMATCH_SQL)
+    assert_same(attrs.attr_field_quality(spark, d), d, attrs.ATTR_FIELD_QUALITY_SQL)
