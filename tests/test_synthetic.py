@@ -65,3 +65,22 @@ def test_export_round_trip(spark, data_root, which, tmp_path):
         | (F.col("product_id") != F.col("p0"))
         | ~(F.col("price").eqNullSafe(F.col("pr0")) | (F.isnan("price") & F.isnan("pr0"))))
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_lines_match_sql(spark, data_root, which, tmp_path):
+    d = f"{data_root}/{which}"
+    assert_same(synthetic.synthetic_line_feed(spark, d, target=str(tmp_path / "feed")), d, synthetic.SYNTHETIC_LINE_FEED_SQL)
+    assert_same(synthetic.event_line_export(spark, d, target=str(tmp_path / "export")), d, synthetic.EVENT_LINE_EXPORT_SQL)
+
+
+def test_price_text_layout(spark):
+    import duckdb
+
+    values = [0.00015, 1.5e-10, 12345678.9, 1e22, 100.0, 0.001, 0.0009999, 1e7, 9999999.5, 0.0, 1.2345e-5,
+              -2.5e-7, 19.99, 1.7976931348623157e308, float("nan"), float("inf")]
+    got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "x double").select(F.col("x").cast("string")).collect()]
+    con = duckdb.connect()
+    want = [con.execute(f"SELECT {synthetic.price_text_sql('x')} FROM (SELECT ?::DOUBLE AS x)", [v]).fetchone()[0]
+            for v in values]
+    assert got == want
