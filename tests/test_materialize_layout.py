@@ -139,3 +139,11 @@ def test_listing_reports(spark, data_root, which):
     assert_same(layout.file_listing_report(spark, d), d, layout.FILE_LISTING_REPORT_SQL)
     assert_same(layout.small_file_candidates(spark, d), d, layout.SMALL_FILE_CANDIDATES_SQL)
     assert_same(layout.bucket_key(spark, d), d, layout.BUCKET_KEY_SQL)
+
+
+def test_narrow_without_shuffle_keeps_rows(spark):
+    df = spark.range(0, 1000, 1, 10)
+    out = narrow(df, 3)
+    assert out.rdd.getNumPartitions() == 3
+    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.id for r in out.collect()) == list(range(1000))
