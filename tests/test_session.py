@@ -48,3 +48,15 @@ def test_local_without_setting_gets_a_private_folder():
     root = session.checkpoint_root(s)
     assert root and s.sparkContext.getCheckpointDir() == root
     assert session.work_dir(s, "job") != session.work_dir(s, "job")
+
+
+def test_command_line_runs_a_job(spark, sf0001, tmp_path):
+    from shoplane.__main__ import main, resolve
+    from shoplane.plans.shop import customer_activity
+    from shoplane.streaming.feed import stream_event_ingest
+
+    assert resolve("shop.customer_activity") is customer_activity
+    assert resolve("streaming.feed.stream_event_ingest") is stream_event_ingest
+    out = str(tmp_path / "summary")
+    main(["feed.event_type_summary", sf0001, out])
+    assert spark.read.parquet(out).count() > 0
