@@ -1,8 +1,11 @@
 """Run one job and write its result.
 
-    spark-submit -m shoplane <group>.<job> <data_dir> <output> [--format parquet|csv|json] [--mode overwrite]
+    python -m shoplane <group>.<job> <data_dir> <output> [--format parquet|csv|json] [--mode overwrite]
     python -m shoplane shop.customer_activity /data/shop /out/customer_activity
 
+The session comes from ``SparkSession.builder.getOrCreate()``, so the master
+and settings come from ``spark-defaults.conf`` or ``PYSPARK_SUBMIT_ARGS``.
+
 ``<group>`` is a module of :mod:`shoplane.plans` (feed, shop, attrs, layout,
 numbering, materialize, recipes, synthetic) or of :mod:`shoplane.streaming`
 prefixed with ``streaming.`` (for example ``streaming.feed.stream_event_ingest``).
