@@ -87,7 +87,8 @@ def parse_event_time(text: Column) -> Column:
         F.substring(text, 18, 6).cast("decimal(16,6)"),
         F.lit("UTC"),
     )
-    return F.when(text.rlike(TS_PATTERN), ts)
+    # make_timestamp reads second 60 as the next minute; the wire format has no leap seconds.
+    return F.when(text.rlike(TS_PATTERN) & (digits(18, 2) < 60), ts)
 
 
 def decode_lines(df: DataFrame, col: str = "value", on_error: str = "flag") -> DataFrame:

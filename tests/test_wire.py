@@ -29,6 +29,8 @@ LINES = [
     ("(2024-01-02 03:04:05.6,CId2,AddToCart,PId3,$12.00)", "price", None, None),
     (" (2024-01-02 03:04:05.6,CId2,AddToCart,PId3,12.5)", None, 12.5, None),
     (",,,,", "field_count", None, None),
+    ("(2024-01-02 03:04:60,CId2,AddToCart,PId3,1)", None, 1.0, None),
+    ("(2024-13-45 99:00:00.0,CId2,AddToCart,PId3,1)", None, 1.0, None),
 ]
 
 
