@@ -4,7 +4,7 @@ The table is stored partitioned by ``_bucket`` = a hash of the key modulo a
 fixed bucket count.  A merge reads only the buckets its batch touches
 (dynamic partition pruning on a semi-join with the batch's buckets), picks
 one winner per key among old and new rows with an algebraic aggregate,
-snapshots the result when the table already exists (cutting the plan's
+stages the result as Parquet when the table already exists (cutting the plan's
 dependency on the files about to be replaced) and overwrites exactly those
 bucket folders, one file per bucket: after the merge a key is one row, so a
 bucket cannot be skewed by a hot key.  Untouched buckets
@@ -20,7 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplane.session import snapshot
+from shoplane.session import stage
 
 BUCKET_COL = "_bucket"
 
@@ -60,7 +60,7 @@ def merge_into(
     merged = merged.select(*columns, BUCKET_COL)
     if existing is not None:
         # The plan reads files that the write below replaces: store the result first.
-        merged = snapshot(merged)
+        merged = stage(merged, "merge")
     (
         merged.repartition(buckets, BUCKET_COL)
         .write.mode("overwrite")

@@ -3,8 +3,8 @@
 ``Window.orderBy(...)`` without ``partitionBy`` plans an ``Exchange
 SinglePartition``: one task sorts and numbers every row.  Here the rows are
 range-partitioned on the order keys instead, sorted within each range, and
-stored once as a reliable snapshot (range bounds are sampled, so two
-evaluations of an unsnapshotted plan could disagree).  Each row's position in
+stored once as Parquet in the shared work folder (range bounds are sampled,
+so two evaluations of an unstored plan could disagree).  Each row's position in
 its partition comes from ``monotonically_increasing_id`` (partition index in
 the upper bits, position in the lower 33); per-partition counts give each
 partition its offset.
@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplane.session import snapshot
+from shoplane.session import stage
 
 _POSITION_BITS = 33
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
@@ -36,7 +36,7 @@ def _shuffle_partitions(df: DataFrame) -> int:
 def sorted_layout(
     df: DataFrame, keys: list[Column], num_partitions: int | None = None, presorted: bool = False
 ) -> DataFrame:
-    """Rows range-partitioned and sorted on ``keys``, stored once, with ``_pid`` and ``_pos``.
+    """Rows range-partitioned and sorted on ``keys``, stored once, with ``_pid`` and ``_pos`` columns.
 
     ``presorted=True`` skips the range shuffle for input whose partitions are
     already ordered and non-overlapping on ``keys`` (such as ``spark.range``).
@@ -46,10 +46,11 @@ def sorted_layout(
     else:
         n = num_partitions or _shuffle_partitions(df)
         laid = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    laid = snapshot(laid.withColumn("_mid", F.monotonically_increasing_id()))
-    return laid.withColumn("_pid", F.shiftright("_mid", _POSITION_BITS)).withColumn(
+    laid = laid.withColumn("_mid", F.monotonically_increasing_id())
+    laid = laid.withColumn("_pid", F.shiftright("_mid", _POSITION_BITS)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit(_POSITION_MASK))
     )
+    return stage(laid, "sorted_layout")
 
 
 def sequence_numbers(

@@ -65,3 +65,17 @@ def snapshot(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared work folder and read it back.
+
+    Like :func:`snapshot` it computes the rows once and cuts the lineage, but
+    stores them compressed and column-wise, which matters for large tables.
+    The staged copy does not keep ``df``'s partitioning, so callers carry any
+    layout they need (partition index, position) as columns.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
