@@ -76,7 +76,7 @@ def parse_event_time(text: Column) -> Column:
     """
 
     def digits(pos: int, length: int) -> Column:
-        return F.substring(text, pos, length).cast("int")
+        return F.substring(text, pos, length).try_cast("int")
 
     ts = F.try_make_timestamp(
         digits(1, 4),
@@ -84,7 +84,7 @@ def parse_event_time(text: Column) -> Column:
         digits(9, 2),
         digits(12, 2),
         digits(15, 2),
-        F.substring(text, 18, 6).cast("decimal(16,6)"),
+        F.substring(text, 18, 6).try_cast("decimal(16,6)"),
         F.lit("UTC"),
     )
     # make_timestamp reads second 60 as the next minute; the wire format has no leap seconds.
