@@ -26,6 +26,8 @@ from pyspark.sql import types as T
 
 CENTS_TYPE = T.DecimalType(20, 2)
 _WIDE = T.DecimalType(38, 18)
+# Prices at or beyond this magnitude do not fit DECIMAL(20,2).
+_LIMIT = 1e18
 
 
 def _col(c: Column | str) -> Column:
@@ -42,12 +44,13 @@ def cents(price: Column | str) -> Column:
     p = _col(price)
     m = F.rint(p * F.lit(1000.0))
     three_decimals = (m / F.lit(1000.0)) == p
-    m_abs = F.abs(m).cast(T.DecimalType(38, 0))
-    tie_cents = (F.floor((m_abs + F.lit(5)) / F.lit(10)) * F.signum(m).cast(T.DecimalType(38, 0)))
-    from_thousandths = (tie_cents.cast(T.DecimalType(38, 0)) / F.lit(100)).try_cast(CENTS_TYPE)
+    m_abs = F.abs(m).try_cast(T.DecimalType(38, 0))
+    tie_cents = F.floor((m_abs + F.lit(5)) / F.lit(10)) * F.signum(m).try_cast(T.DecimalType(38, 0))
+    from_thousandths = (tie_cents.try_cast(T.DecimalType(38, 0)) / F.lit(100)).try_cast(CENTS_TYPE)
     from_expansion = F.round(p.try_cast(_WIDE), 2).try_cast(CENTS_TYPE)
     rounded = F.when(three_decimals, from_thousandths).otherwise(from_expansion)
-    return F.when(p.isNotNull() & is_finite(p), rounded).cast(CENTS_TYPE)
+    in_range = p.isNotNull() & is_finite(p) & (F.abs(p) < F.lit(_LIMIT))
+    return F.when(in_range, rounded).cast(CENTS_TYPE)
 
 
 def sum_cents(price: Column | str) -> Column:

@@ -95,6 +95,9 @@ def test_cents_match_shortest_decimal_rounding(spark, values):
         assert got[i] == _expected_cents(v), v
 
 
-def test_cents_skip_non_finite(spark):
-    df = spark.createDataFrame([(float("nan"),), (float("inf"),), (float("-inf"),), (None,)], "p double")
-    assert [r.c for r in df.select(cents("p").alias("c")).collect()] == [None] * 4
+def test_cents_skip_non_finite_and_huge(spark):
+    values = [(float("nan"),), (float("inf"),), (float("-inf"),), (None,), (1e300,), (-1e18,), (1e19,)]
+    df = spark.createDataFrame(values, "p double")
+    assert [r.c for r in df.select(cents("p").alias("c")).collect()] == [None] * 7
+    big = spark.createDataFrame([(9.99e17,), (123456789012.345,)], "p double")
+    assert [str(r.c) for r in big.select(cents("p").alias("c")).collect()] == ["999000000000000000.00", "123456789012.35"]
