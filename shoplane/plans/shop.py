@@ -185,7 +185,7 @@ def price_band_histogram(spark: SparkSession, data_dir: str, width: float = 10.0
     """Events and value per price band of ``width`` over [0, top); other prices in band null."""
     e = shop_events(spark, data_dir)
     p = F.col("price")
-    band = F.when((p >= 0) & (p < top), F.floor(p / F.lit(width)).cast("int"))
+    band = F.when((p >= 0) & (p < top), F.floor(p / F.lit(width)).try_cast("int"))
     return e.groupBy(band.alias("band")).agg(
         F.count(F.lit(1)).alias("events"), sum_cents("price").alias("total_price")
     )
