@@ -10,7 +10,8 @@ or repeated.  The same sink accepts append and update output modes.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,25 @@ def write_batch(batch: DataFrame, batch_id: int, path: str, partition_by: list[s
     )
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Start stateful queries inside this block with ``n`` state partitions.
+
+    A streaming query fixes its state partition count at its first start
+    (from ``spark.sql.shuffle.partitions``) and keeps it in its checkpoint;
+    the session setting is restored once the query has started.  ``None``
+    means the cluster's default parallelism (one state partition per core).
+    """
+    count = n or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(count))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def to_folder(path: str, partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
     """A micro-batch writer landing each batch under ``path`` (see the module notes)."""
 
