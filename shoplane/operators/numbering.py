@@ -29,10 +29,6 @@ _POSITION_MASK = (1 << _POSITION_BITS) - 1
 BROADCAST_OFFSETS_MAX_ROWS = 2_000_000
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def sorted_layout(
     df: DataFrame, keys: list[Column], num_partitions: int | None = None, presorted: bool = False
 ) -> DataFrame:
@@ -43,9 +39,11 @@ def sorted_layout(
     """
     if presorted:
         laid = df.sortWithinPartitions(*keys)
+    elif num_partitions:
+        laid = df.repartitionByRange(num_partitions, *keys).sortWithinPartitions(*keys)
     else:
-        n = num_partitions or _shuffle_partitions(df)
-        laid = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+        # Without a count, adaptive execution merges neighbouring ranges up to its target size.
+        laid = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     laid = laid.withColumn("_mid", F.monotonically_increasing_id())
     laid = laid.withColumn("_pid", F.shiftright("_mid", _POSITION_BITS)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit(_POSITION_MASK))
