@@ -151,3 +151,18 @@ def test_elapsed_grows_across_restart(spark, sf001, tmp_path):
     assert all(both[k] == v for k, v in first.items())
     later = [v for k, v in both.items() if k not in first]
     assert min(later) >= max(first.values()) >= 0
+
+
+def test_strict_ingest_lands_clean_feed(spark, sf0001, tmp_path):
+    import duckdb
+
+    data = tmp_path / "clean"
+    data.mkdir()
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW event_lines AS SELECT * FROM read_parquet('{sf0001}/event_lines.parquet')")
+    con.execute(f"COPY (SELECT l.* FROM event_lines l JOIN ({feed.DECODED_LINES_SQL}) d USING (line_id) "
+                f"WHERE d.error IS NULL) TO '{data}/event_lines.parquet' (FORMAT PARQUET)")
+    landed = sfeed.stream_event_ingest_strict(spark, str(data), str(tmp_path / "strict"))
+    want = feed.event_line_decode(spark, sf0001).filter("error IS NULL").select(
+        "line_id", "ts_text", "customer_id", "event_type", "product_id", "price")
+    _same_rows(landed, want)
