@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplane.llm import bpe
+from shoplane.llm.language_id import fit_language_model, identify_languages
+from shoplane.llm.line_rules import apply_line_rules
+from shoplane.llm.quality_model import fit_quality_model, score_quality
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,3 +30,38 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = bpe.encode_and_decode(_table(spark, data_dir, "documents"), tokenizer_ranks())
     return out.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, from the CRC-32 of its id as text."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality with a model that never saw fold 0 of 5.
+
+    Positives are the documents labelled good, unlabelled texts all others.  Returns ``doc_id``,
+    ``held_out`` (fold 0), ``score`` and ``predicted`` (1 from a score of 0.3).
+    """
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", (_fold(5) == 0).alias("held_out"))
+    good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
+    seen = docs.where(~F.col("held_out"))
+    model = fit_quality_model(seen.join(good, "doc_id", "left_semi"), seen)
+    scored = score_quality(docs, model, ["doc_id", "held_out"])
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language with a model that never saw fold 1 of 3.
+
+    Returns ``doc_id``, ``held_out`` (fold 1), ``lang_pred`` (``und`` without letters) and ``score``.
+    """
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang", (_fold(3) == 1).alias("held_out"))
+    model = fit_language_model(docs.where(~F.col("held_out")))
+    return identify_languages(docs, model, ["doc_id", "held_out"])
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality measures and whether the line rules keep it."""
+    judged = apply_line_rules(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
