@@ -8,9 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplane.llm import bpe
+from shoplane.llm.chat_format import format_conversations, learned_text, parse_turns
+from shoplane.llm.decontaminate import find_benchmark_items
+from shoplane.llm.jaccard_join import near_duplicate_groups
 from shoplane.llm.language_id import fit_language_model, identify_languages
 from shoplane.llm.line_rules import apply_line_rules
 from shoplane.llm.quality_model import fit_quality_model, score_quality
+from shoplane.llm.substring_dedup import remove_repeated_passages
+from shoplane.llm.suffix_dedup import remove_repeated_strings
+from shoplane.llm.web_archive import header_value, page_of, read_archive, write_archive
+from shoplane.session import work_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +72,59 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measures and whether the line rules keep it."""
     judged = apply_line_rules(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of at least 0.85 over four-word shingles."""
+    return near_duplicate_groups(_table(spark, data_dir, "documents"), shingle_words=4, percent=85)
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 400-byte strings that occur more than once: sizes, cuts and a digest of the rest."""
+    out = remove_repeated_strings(_table(spark, data_dir, "documents"), length=400)
+    return out.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document and benchmark item that it contains, almost or exactly, and where."""
+    return find_benchmark_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, read them back from the text, and return sizes and digests of what was read.
+
+    ``turns`` has the columns ``conv_id``, ``turn``, ``role`` and ``text``.
+    """
+    formatted = format_conversations(turns)
+    read = formatted.select(
+        "conv_id", parse_turns(F.col("formatted")).alias("turns"), learned_text(F.col("formatted"), F.col("loss_spans")).alias("learned"), F.length("formatted").alias("size")
+    )
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(lines.cast("binary"), 256).alias("turns_sha256"),
+        F.length("learned").cast("bigint").alias("loss_chars"),
+        F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+        F.col("size").cast("bigint").alias("formatted_chars"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page by content, read the archive back, and return what each record says."""
+    target = work_dir(spark, "web-archive")
+    write_archive(_table(spark, data_dir, "pages"), target)
+    records = read_archive(spark, target)
+    return records.select(
+        page_of(header_value(F.col("header"), "WARC-Record-ID")).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        header_value(F.col("header"), "WARC-Type").alias("record_type"),
+        page_of(header_value(F.col("header"), "WARC-Refers-To")).alias("refers_to"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 13-word passages that an earlier one already has: sizes and a digest of the rest."""
+    out = remove_repeated_passages(_table(spark, data_dir, "documents"), length=13)
+    return out.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
