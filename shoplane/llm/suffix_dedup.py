@@ -76,10 +76,13 @@ def _repeats(rows: list[tuple], length: int, keep_first: bool) -> Iterator[tuple
         yield doc, first + int(inside[a]), first + int(inside[b])
 
 
-def remove_repeated_strings(df: DataFrame, length: int = 400, keep_first: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_strings(
+    df: DataFrame, length: int = 400, keep_first: bool = False, whole_characters: bool = False, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """The id column, ``n_bytes``, ``n_removed``, ``spans`` and ``kept`` (bytes) of every row.
 
     ``spans`` lists the maximal removed byte ranges (``start``, ``end`` exclusive).
+    With ``whole_characters`` a character goes as soon as one of its bytes does, so ``kept`` stays valid UTF-8.
     """
     k = max(1, length // 2)
     block = max(1, (length - k + 1) // 4)
@@ -152,6 +155,9 @@ def remove_repeated_strings(df: DataFrame, length: int = 400, keep_first: bool =
                 for row in range(first, end):
                     text = data[offsets[row - first] : offsets[row - first + 1]]
                     gone = covered_units(len(text), *list_values(batch.column(2), row, ("first", "last")), length)
+                    if whole_characters and gone.any():
+                        character = np.cumsum((text & 0xC0) != 0x80)
+                        gone = (np.bincount(character, gone) > 0)[character]
                     removed.append(gone.sum())
                     spans.append([{"start": s, "end": e} for s, e in zip(*runs_of(gone), strict=True)])
                     kept.append(text[~gone].tobytes())
