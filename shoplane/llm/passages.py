@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplane.llm.anchors import Anchors
-from shoplane.llm.text_arrays import signed, text_slices
+from shoplane.llm.text_arrays import mix, signed, text_slices
 
 Finder = Callable[[np.ndarray, np.ndarray], tuple[Anchors, np.ndarray, np.ndarray]]
 
@@ -34,20 +34,40 @@ def unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return place >> 32, place >> 16 & 0xFFFF, place & 0xFFFF
 
 
-def anchor_runs(docs: DataFrame, find: Finder) -> DataFrame:
-    """``doc``, ``place``, ``anchor`` and ``context`` of every run of windows in ``docs`` (doc, text)."""
+def anchor_runs(docs: DataFrame, find: Finder, once_per_document: bool = False) -> DataFrame:
+    """``doc``, ``place``, ``anchor``, ``context`` and ``copies`` of every run of windows in ``docs`` (doc, text).
+
+    Runs of equal text are combined before the shuffle: within a slice of rows
+    the earliest one stands for all, and ``copies`` counts them.  The others
+    have no copies and an anchor of their own, so a text that is very common
+    does not gather in one place.  With ``once_per_document`` the others in the
+    same document are left out.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in text_slices(batch.column(1)):
                 runs, anchor, context = find(data, offsets)
-                if len(runs.at):
-                    place = pack(runs.first - runs.start, runs.last - runs.first, runs.at - runs.first)
-                    owner = batch.column(0).slice(first, end - first).take(pa.array(runs.document))
-                    yield pa.record_batch([owner, pa.array(place), pa.array(signed(anchor)), pa.array(signed(context))], ["doc", "place", "anchor", "context"])
+                if not len(runs.at):
+                    continue
+                place = pack(runs.first - runs.start, runs.last - runs.first, runs.at - runs.first)
+                ids = batch.column(0).slice(first, end - first)
+                age = pc.rank(ids, null_placement="at_start", tiebreaker="dense").to_numpy()[runs.document].astype(np.int64)
+                order = np.lexsort((place, age, context))
+                new = np.ones(len(order), bool)
+                new[1:] = context[order][1:] != context[order][:-1]
+                leader = np.repeat(order[new], np.diff(np.append(np.flatnonzero(new), len(order))))
+                copies = np.zeros(len(order), np.int64)
+                copies[order[new]] = np.diff(np.append(np.flatnonzero(new), len(order)))
+                anchor = np.where(copies > 0, anchor, mix(context + place.astype(np.uint64) * np.uint64(2) + np.uint64(1)))
+                rows = np.arange(len(order))
+                if once_per_document:
+                    rows = np.sort(order[new | (age[order] != age[leader])])
+                columns = [ids.take(pa.array(runs.document[rows])), *(pa.array(c[rows]) for c in (place, signed(anchor), signed(context), copies))]
+                yield pa.record_batch(columns, ["doc", "place", "anchor", "context", "copies"])
 
     kind = docs.schema["doc"].dataType.simpleString()
-    return docs.select("doc", "text").mapInArrow(scan, f"doc {kind}, place bigint, anchor bigint, context bigint")
+    return docs.select("doc", "text").mapInArrow(scan, f"doc {kind}, place bigint, anchor bigint, context bigint, copies bigint")
 
 
 def by_document(rows: DataFrame, *values: Column) -> DataFrame:

@@ -71,10 +71,17 @@ def remove_repeated_passages(df: DataFrame, length: int = 13, id_col: str = "doc
         for batch in batches:
             for first, end, data, offsets in text_slices(batch.column(1)):
                 begins, ends, first_words = words(data, offsets)
+                all_windows = chained(word_hashes(data, begins, ends), length)
                 counts, removed, spans, kept = [], [], [], []
                 for row in range(first, end):
                     a, b = first_words[row - first], first_words[row - first + 1]
-                    gone = covered_units(b - a, *list_values(batch.column(2), row, ("first", "last")), length)
+                    found = covered_units(b - a, *list_values(batch.column(2), row, ("first", "last")), 1)
+                    if found.any():  # one of equal windows stands for all in its document
+                        own = all_windows[a : max(a, b - length + 1)]
+                        at = np.flatnonzero(np.isin(own, own[found[: len(own)]]))
+                        gone = covered_units(b - a, at, at, length)
+                    else:
+                        gone = found
                     counts.append(b - a)
                     removed.append(gone.sum())
                     spans.append([{"start": s, "end": e} for s, e in zip(*runs_of(gone), strict=True)])
@@ -88,11 +95,11 @@ def remove_repeated_passages(df: DataFrame, length: int = 13, id_col: str = "doc
 
     # Every row of a seed lies in one partition, so all three window functions share one shuffle.
     same_seed, same_text = Window.partitionBy("anchor"), Window.partitionBy("anchor", "context")
-    dealt = anchor_runs(docs.where("doc is not null"), seeds).repartition("anchor")
+    dealt = anchor_runs(docs.where("doc is not null"), seeds, once_per_document=True).repartition("anchor")
     judged = dealt.select(
         "doc",
         "place",
-        (F.col("doc") > F.min("doc").over(same_text)).alias("repeated"),
+        ((F.col("copies") == 0) | (F.col("doc") > F.min("doc").over(same_text))).alias("repeated"),
         (F.min("context").over(same_seed) < F.max("context").over(same_seed)).alias("differs"),
     )
     judged = stage(judged.where("repeated or differs"), "passage-runs")

@@ -170,8 +170,8 @@ def remove_repeated_strings(
     # Every row of an anchor lies in one partition, so all window functions share one shuffle.
     same_anchor, same_text = Window.partitionBy("anchor"), Window.partitionBy("anchor", "context")
     here = F.struct("doc", "place")
-    first_of_text = here == F.min(here).over(same_text)
-    alone = first_of_text if keep_first else F.count(F.lit(1)).over(same_text) == 1
+    first_of_text = (F.col("copies") > 0) & (here == F.min(here).over(same_text))
+    alone = first_of_text if keep_first else F.sum("copies").over(same_text) == 1
     judged = anchor_runs(docs, anchors).repartition("anchor").select(
         "doc",
         "place",
