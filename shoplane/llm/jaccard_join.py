@@ -32,7 +32,7 @@ from shoplane.llm.text_arrays import chained, mix, signed, text_slices, word_has
 from shoplane.session import stage
 
 #: One in so many shingles is looked at beyond the least number, to leave out regions that share little.
-SPARE = 20
+SPARE = 12
 
 
 def shingle_sets(column: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -53,49 +53,61 @@ def shingle_sets(column: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 class Region:
-    """The shingle sets of a region's documents, indexed by shingle."""
+    """The shingle sets of a region's documents, indexed by shingle; the rarest shingles of a document come first."""
 
     def __init__(self, sets: list[np.ndarray], percent: int):
         self.sizes = np.array([len(s) for s in sets])
         self.percent = percent
-        _, self.shingles = np.unique(np.concatenate(sets), return_inverse=True)
         self.at = np.concatenate([[0], np.cumsum(self.sizes)])
-        order = np.argsort(self.shingles, kind="stable")
-        self.holders = np.repeat(np.arange(len(sets)), self.sizes)[order]
-        self.postings = np.concatenate([[0], np.cumsum(np.bincount(self.shingles))])
-
-    def common(self, i: int) -> np.ndarray:
-        """How many shingles each document shares with document ``i``."""
-        mine = self.shingles[self.at[i] : self.at[i + 1]]
+        _, shingles, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        owner = np.repeat(np.arange(len(sets)), self.sizes)
+        self.centrality = np.add.reduceat(holders[shingles], self.at[:-1]) / self.sizes
+        self.shingles = shingles[np.lexsort((shingles, holders[shingles], owner))]
+        self.holders = owner[np.argsort(shingles, kind="stable")]
+        self.postings = np.concatenate([[0], np.cumsum(holders)])
+
+    def common(self, i: int, first: int | None = None) -> np.ndarray:
+        """How many of the ``first`` shingles of document ``i``, or of all, each document has."""
+        mine = self.shingles[self.at[i] : self.at[i + 1]][:first]
         begin, count = self.postings[mine], self.postings[mine + 1] - self.postings[mine]
         flat = np.repeat(begin - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
         return np.bincount(self.holders[flat], minlength=len(self.sizes))
 
+    def within(self, i: int, shared: np.ndarray, percent: int) -> np.ndarray:
+        """Documents with a similarity to ``i`` of at least ``percent``."""
+        return np.flatnonzero(100 * shared >= percent * (self.sizes + self.sizes[i] - shared))
+
     def groups(self) -> np.ndarray:
         """The smallest index of each document's linked group."""
         m = len(self.sizes)
         root = np.arange(m)
-        covered = np.zeros(m, bool)
-        near: list[tuple[int, np.ndarray]] = []
-
-        def link(i: int, shared: np.ndarray) -> np.ndarray:
-            linked = np.flatnonzero(100 * shared >= self.percent * (self.sizes + self.sizes[i] - shared))
+        covered, compared = np.zeros(m, bool), np.zeros(m, bool)
+        pivots: list[tuple[int, np.ndarray]] = []
+
+        def compare(i: int) -> None:
+            compared[i] = True
+            # A linked document has one of the rarest shingles, which most documents share with none.
+            rarest = int(self.sizes[i] + (-self.sizes[i] * self.percent // 100) + 1)
+            if np.count_nonzero(self.common(i, rarest)) < 2:
+                return
+            shared = self.common(i)
+            linked = self.within(i, shared, self.percent)
             old = np.unique(root[linked])
-            root[np.isin(root, old)] = old[0]
-            return linked
+            if len(old) > 1:
+                root[np.isin(root, old)] = old[0]
+            covered[linked] = True
+            if len(linked) > 1:
+                # Twice the radius away: similarity at least 1 - 2 * (1 - threshold).
+                pivots.append((i, self.within(i, shared, max(0, 2 * self.percent - 100))))
 
-        for i in range(m):
+        # Central documents first: they cover most others, which then need no comparison of their own.
+        for i in np.argsort(-self.centrality, kind="stable"):
             if not covered[i]:
-                shared = self.common(i)
-                covered[link(i, shared)] = True
-                # Twice the radius away: similarity at least 1 - 2 * (1 - threshold).
-                close = np.flatnonzero(100 * shared >= (2 * self.percent - 100) * (self.sizes + self.sizes[i] - shared))
-                if len(close) > 1:
-                    near.append((i, close))
-        for i, close in near:
-            for j in close[root[close] != root[i]]:
-                if root[j] != root[i]:
-                    link(j, self.common(j))
+                compare(i)
+        for i, close in list(pivots):
+            for j in close:
+                if root[j] != root[i] and not compared[j]:
+                    compare(j)
         return root
 
 
@@ -167,12 +179,15 @@ def near_duplicate_groups(df: DataFrame, shingle_words: int = 5, percent: int =
     most_first = Window.partitionBy("doc").orderBy(F.desc("c"), "pivot")
     left_over = F.sum("c").over(most_first.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     spare = F.col("n") * (0.99 * percent / (100 + percent) / SPARE)
-    regions = shared.withColumn("left_over", left_over).where(F.col("left_over") > spare).select("doc", "pivot")
+    least = F.floor(F.col("n") * (0.99 * percent / 100 / SPARE)) + 1
+    regions = shared.withColumns({"left_over": left_over, "all": F.sum("c").over(Window.partitionBy("doc"))})
+    regions = regions.where((F.col("left_over") > spare) & (F.col("all") >= least)).select("doc", "pivot")
     regions = stage(regions, "regions")
     busy = regions.groupBy("pivot").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("pivot")
     wanted = regions.join(busy, "pivot").groupBy("doc").agg(F.collect_list("pivot").alias("pivots")).withColumnRenamed("doc", "of")
 
-    sets = docs.join(wanted, F.col("doc") == F.col("of")).select("doc", "text", "pivots").mapInArrow(region_sets, f"pivot {kind}, doc {kind}, shingles binary")
+    # The list of documents in regions grows with the corpus: it is never broadcast.
+    sets = docs.join(wanted.hint("merge"), F.col("doc") == F.col("of")).select("doc", "text", "pivots").mapInArrow(region_sets, f"pivot {kind}, doc {kind}, shingles binary")
     links = sets.repartition("pivot").sortWithinPartitions("pivot").mapInArrow(join_region, f"a {kind}, b {kind}")
     found = connected_components(links)
 
