@@ -15,7 +15,8 @@ The rounding runs on doubles and integers only:
   double, and rounding the double's exact decimal expansion gives the same
   cents.
 
-NaN, infinities and values beyond DECIMAL(20,2) give null, so sums skip them.
+NaN and infinities give null, so sums skip them.  A finite price beyond
+DECIMAL(20,2) stops the job, as a sum beyond it does: no money vanishes silently.
 """
 
 from __future__ import annotations
@@ -49,8 +50,9 @@ def cents(price: Column | str) -> Column:
     from_thousandths = (tie_cents.try_cast(T.DecimalType(38, 0)) / F.lit(100)).try_cast(CENTS_TYPE)
     from_expansion = F.round(p.try_cast(_WIDE), 2).try_cast(CENTS_TYPE)
     rounded = F.when(three_decimals, from_thousandths).otherwise(from_expansion)
-    in_range = p.isNotNull() & is_finite(p) & (F.abs(p) < F.lit(_LIMIT))
-    return F.when(in_range, rounded).cast(CENTS_TYPE)
+    too_large = F.raise_error(F.concat(F.lit("price does not fit DECIMAL(20,2): "), p.cast("string"))).cast(CENTS_TYPE)
+    finite = p.isNotNull() & is_finite(p)
+    return F.when(finite & (F.abs(p) < F.lit(_LIMIT)), rounded).when(finite, too_large).cast(CENTS_TYPE)
 
 
 def sum_cents(price: Column | str) -> Column:

@@ -110,7 +110,7 @@ def decode_lines(df: DataFrame, col: str = "value", on_error: str = "flag") -> D
         message = F.concat(F.lit("undecodable wire line ("), error, F.lit("): "), F.coalesce(line, F.lit("NULL")))
         error = F.when(error.isNotNull(), F.raise_error(message)).cast("string")
     ok = F.col("error").isNull()
-    return (
+    decoded = (
         df.withColumn("_fields", split_fields(line))
         .withColumn("_price", parse_price(F.get(fields, 4)))
         .withColumn("error", error)
@@ -122,6 +122,8 @@ def decode_lines(df: DataFrame, col: str = "value", on_error: str = "flag") -> D
         .withColumn("price", F.when(ok, F.col("_price")))
         .select(*[c for c in df.columns if c not in DECODED_COLUMNS and c not in ("_fields", "_price")], *DECODED_COLUMNS)
     )
+    # As a filter the check also runs for a caller who reads no decoded column.
+    return decoded.where(ok) if on_error == "fail" else decoded
 
 
 def format_event_time(ts: Column) -> Column:

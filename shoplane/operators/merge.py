@@ -26,13 +26,16 @@ BUCKET_COL = "_bucket"
 
 
 def key_bucket(keys: list[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    """The key's bucket and the number of buckets, for example ``5-of-64``."""
+    return F.concat(F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("string"), F.lit(f"-of-{buckets}"))
 
 
 def read_keyed(spark: SparkSession, target: str) -> DataFrame | None:
     try:
         return spark.read.parquet(target)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
@@ -48,10 +51,14 @@ def merge_into(
 
     ``winner`` is an aggregate over a key's rows returning a struct whose
     fields are the table's non-key columns (for example ``max(struct(...))``).
+    ``buckets`` counts for a new table; an existing one keeps its own number.
     """
     columns = updates.columns
-    batch = updates.withColumn(BUCKET_COL, key_bucket(keys, buckets))
     existing = read_keyed(spark, target)
+    known = existing.select(BUCKET_COL).first() if existing is not None else None
+    if known:
+        buckets = int(known[0].rpartition("-")[2])
+    batch = updates.withColumn(BUCKET_COL, key_bucket(keys, buckets))
     if existing is not None:
         touched = batch.select(BUCKET_COL).distinct()
         old = existing.join(F.broadcast(touched), BUCKET_COL, "left_semi").select(*columns, BUCKET_COL)

@@ -25,8 +25,6 @@ from shoplane.session import stage
 
 _POSITION_BITS = 33
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
-# The offset table of grouped numbering is broadcast up to this many rows.
-BROADCAST_OFFSETS_MAX_ROWS = 2_000_000
 
 
 def sorted_layout(
@@ -95,8 +93,6 @@ def sequence_numbers(
         seg = seg.withColumn(total_name, F.sum("_n").over(Window.partitionBy(*groups)))
     seg = seg.drop("_n")
     seg = seg.select(*[F.col(c).alias(f"_seg_{c}") if c in groups else F.col(c) for c in seg.columns])
-    if seg.count() <= BROADCAST_OFFSETS_MAX_ROWS:
-        seg = F.broadcast(seg)
     cond = [laid["_pid"] == seg["_pid"]] + [laid[g].eqNullSafe(seg[f"_seg_{g}"]) for g in groups]
     joined = laid.join(seg, cond).drop(seg["_pid"])
     out = joined.withColumn(name, F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1))

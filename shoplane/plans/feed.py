@@ -12,9 +12,10 @@ row per map task; no job joins the feed to itself on the text."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplane.functions.folding import fold_spelling
 from shoplane.functions.money import sum_cents
 from shoplane.functions.wire import decode_lines
 from shoplane.operators.merge import merge_into, read_merged
@@ -322,3 +323,16 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str, accuracy: int = 1000
         "max_lag_s",
         (F.col("_late") / F.col("lines")).alias("late_share"),
     )
+
+
+def customer_id_folding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer id text of the accepted lines with its folded form, so look-alike ids can be brought together.
+
+    No built-in function folds Unicode width and accents; the user function
+    sees each distinct text once.
+    """
+    decoded = decode_lines(load_table(spark, data_dir, "event_lines"))
+    ids = decoded.where("error is null").groupBy("customer_id").agg(F.count(F.lit(1)).alias("lines"))
+    folded = ids.withColumn("folded_id", fold_spelling("customer_id"))
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("folded_id"))
+    return folded.select("customer_id", "folded_id", "lines", spellings.alias("spellings"))

@@ -269,3 +269,25 @@ SELECT CAST(timezone('UTC', ts) AS DATE) AS event_date,
        THEN count(*) FILTER (WHERE event_type = 'Purchase') / count(*) FILTER (WHERE event_type = 'AddToCart') END AS purchase_rate
 FROM shop_events WHERE ts IS NOT NULL GROUP BY 1
 """
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH days AS (SELECT DISTINCT customer_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day FROM shop_events WHERE ts IS NOT NULL),
+  cohorts AS (SELECT customer_id, min(day) AS cohort_date FROM days GROUP BY ALL),
+  sizes AS (SELECT cohort_date, count(*) AS cohort_size FROM cohorts GROUP BY ALL)
+SELECT cohort_date, CAST(day - cohort_date AS INTEGER) AS day_offset, count(*) AS customers, any_value(cohort_size) AS cohort_size
+FROM days JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_date) GROUP BY 1, 2
+"""
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date of first activity: how many customers are active on each day from then on."""
+    use_utc(spark)
+    events = load_table(spark, data_dir, "shop_events").where("ts is not null")
+    # One row per customer and active day: repeated events are combined map-side.
+    days = events.select("customer_id", F.to_date("ts").alias("day")).distinct()
+    cohort = F.min("day").over(Window.partitionBy("customer_id"))
+    offsets = days.withColumn("cohort_date", cohort).withColumn("day_offset", F.date_diff("day", "cohort_date"))
+    counts = offsets.groupBy("cohort_date", "day_offset").agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max(F.when(F.col("day_offset") == 0, F.col("customers"))).over(Window.partitionBy("cohort_date"))
+    return counts.withColumn("cohort_size", size)

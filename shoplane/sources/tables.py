@@ -77,15 +77,14 @@ def stream_table(
 ) -> DataFrame:
     """Read table ``name`` as a stream of its files, with the declared schema.
 
-    The table's files are picked from ``data_dir`` by name: ``<name>.parquet``
-    and any later ``<name>.<suffix>.parquet`` delivered beside it, each picked
+    The table is ``<name>.parquet``, a file or a folder of part files, with any
+    later ``<name>.<suffix>.parquet`` delivered beside it.  Each file is picked
     up once, by the next micro-batch after it arrives.
     """
-    pattern = name + "{,.*}.parquet"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}{{,.*}}.parquet")
 
 
 def stream_folder(

@@ -1,12 +1,9 @@
 """Synthetic event streams: the socket producer replaced by a paced, replayable stream.
 
-``synthetic_event_stream`` paces the event ids of ``shop_events`` with the
-``rate-micro-batch`` source: micro-batch k carries offsets [k*r, (k+1)*r).
-The ids are numbered once, densely, in id order (no single-partition step)
-and stored sorted by that number, so a micro-batch reads only its slice of
-ids through Parquet min/max pushdown and generates their events.  The rate
-source's offsets live in the query checkpoint, so a restart continues with
-the next id.
+``synthetic_event_stream`` reads ``shop_events`` as a stream and deals the
+arriving ids into small files; a second stream takes one file per micro-batch
+and generates its events.  Both remember what they have read in their
+checkpoints, so a restart continues with the next id.
 
 ``synthetic_feed_roundtrip`` is the whole flow: events rendered as wire-line
 text files, read back as a line stream, decoded and landed; each decoded line
@@ -15,40 +12,18 @@ finds its event id by its text.
 
 from __future__ import annotations
 
-import threading
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplane.functions.wire import decode_lines
-from shoplane.operators.numbering import sequence_numbers
 from shoplane.plans.synthetic import encode_events, write_lines
 from shoplane.session import use_utc, work_dir
 from shoplane.sources.lines import line_stream
 from shoplane.sources.synthetic import generate_events
-from shoplane.sources.tables import SHOP_EVENTS, load_table
-from shoplane.streaming.sinks import land_stream, read_landed, run, to_folder, write_batch
-
-
-# Ids per folder of the position index; a micro-batch reads one or two folders.
-INDEX_BLOCK = 100_000
-
-
-def numbered_ids(spark: SparkSession, data_dir: str, path: str) -> int:
-    """Store the event ids with a dense 0-based position in folders of ``INDEX_BLOCK`` positions.
-
-    Returns the id count.  The folders let a micro-batch prune to its slice at
-    planning time instead of opening every file of the index.
-    """
-    ids = load_table(spark, data_dir, "shop_events").select("event_id")
-    numbered = sequence_numbers(ids, [F.col("event_id").asc()], name="position")
-    numbered = numbered.select((F.col("position") - 1).alias("position"), "event_id")
-    numbered = numbered.withColumn("block", F.floor(F.col("position") / F.lit(INDEX_BLOCK)).cast("bigint"))
-    # One sorted file per block: a block holds at most INDEX_BLOCK ids, so no task grows with the table.
-    blocks = numbered.repartition("block").sortWithinPartitions("position")
-    blocks.write.mode("overwrite").partitionBy("block").parquet(path)
-    return spark.read.parquet(path).count()
+from shoplane.sources.tables import SHOP_EVENTS, load_table, stream_folder, stream_table
+from shoplane.streaming.sinks import land_stream, read_landed, run, to_folder
 
 
 def synthetic_event_stream(
@@ -59,44 +34,39 @@ def synthetic_event_stream(
     target: str | None = None,
     stop_when_done: bool = True,
 ) -> DataFrame:
-    """Stream one synthetic event per event id of ``shop_events``, ``rows_per_batch`` ids per micro-batch.
+    """Stream one synthetic event per event id of ``shop_events``, at most ``rows_per_batch`` ids per micro-batch.
 
-    With ``stop_when_done`` the query is stopped once every id has been
-    emitted; otherwise it runs until stopped.  Returns the landed events.
+    With ``stop_when_done`` the job ends once every id that has arrived is
+    emitted, and a later call with the same ``target`` goes on with new ids;
+    otherwise it runs until stopped.  Returns the landed events.
     """
     use_utc(spark)
     root = (target or work_dir(spark, "synthetic_event_stream")).rstrip("/")
-    index, out = f"{root}/ids", f"{root}/out"
-    try:
-        n = spark.read.parquet(index).count()
-    except Exception:
-        n = numbered_ids(spark, data_dir, index)
-    positions = spark.read.parquet(index)
-    done = threading.Event()
+    ids, out = f"{root}/ids", f"{root}/out"
+    trigger = None if stop_when_done else {"processingTime": "1 second"}
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        # rate-micro-batch: micro-batch k carries offsets [k*r, (k+1)*r), also after a restart.
-        lo, hi = batch_id * rows_per_batch, (batch_id + 1) * rows_per_batch - 1
-        ids = positions.filter(
-            F.col("block").between(lo // INDEX_BLOCK, hi // INDEX_BLOCK) & F.col("position").between(lo, hi)
-        )
-        write_batch(generate_events(ids, seed=seed).coalesce(1), batch_id, out)
-        if hi >= n - 1:
-            done.set()
+    def deal(batch: DataFrame, batch_id: int) -> None:
+        """Arriving ids in files small enough for one micro-batch each."""
+        batch.write.mode("overwrite").option("maxRecordsPerFile", rows_per_batch).parquet(f"{ids}/arrival={batch_id}")
 
-    pace = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch).load()
-    query = land_stream(pace.select("value"), f"{root}/checkpoint", emit, "append", {"processingTime": "0 seconds"})
+    arriving = stream_table(spark, data_dir, "shop_events").select("event_id")
+    arrivals = land_stream(arriving, f"{root}/arrivals", deal, "append", trigger)
     if stop_when_done:
-        while not done.wait(0.5):
-            if not query.isActive:
-                break
-        query.stop()
-        error = query.exception()
-        if error is not None:
-            raise error
+        run(arrivals)
+    paced = stream_folder(spark, f"{ids}/arrival=*", T.StructType([SHOP_EVENTS["event_id"]]), max_files_per_trigger=1)
+    query = land_stream(generate_events(paced, seed=seed), f"{root}/checkpoint", to_folder(out), "append", trigger)
+    try:
+        run(query)
+    finally:
+        arrivals.stop()
     return read_landed(spark, out, SHOP_EVENTS)
 
 
+def synthetic_event_stream_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The synthetic event stream for whole tables: micro-batches of 100,000 ids."""
+    return synthetic_event_stream(spark, data_dir, rows_per_batch=100_000)
+
+
 def synthetic_feed_roundtrip(spark: SparkSession, data_dir: str, seed: int = 42, target: str | None = None) -> DataFrame:
     """Synthetic events written as wire lines, streamed back, decoded and landed."""
     use_utc(spark)
@@ -105,10 +75,13 @@ def synthetic_feed_roundtrip(spark: SparkSession, data_dir: str, seed: int = 42,
     ids = load_table(spark, data_dir, "shop_events").select("event_id")
     encoded = encode_events(generate_events(ids, seed=seed))
     try:
-        spark.read.parquet(index).limit(1).count()
-    except Exception:
-        encoded.write.mode("overwrite").parquet(index)
+        spark.read.parquet(index)
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        # The index comes last: once it can be read, the lines are complete.
         write_lines(encoded, lines_dir)
+        encoded.write.mode("overwrite").parquet(index)
     line_ids = spark.read.parquet(index)
     stream = decode_lines(line_stream(spark, lines_dir))
     events = stream.join(line_ids, stream["value"] == line_ids["line"]).select(

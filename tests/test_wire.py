@@ -2,6 +2,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+import pytest
 from pyspark.sql import functions as F
 
 from shoplane.functions.money import cents
@@ -95,9 +96,12 @@ def test_cents_match_shortest_decimal_rounding(spark, values):
         assert got[i] == _expected_cents(v), v
 
 
-def test_cents_skip_non_finite_and_huge(spark):
-    values = [(float("nan"),), (float("inf"),), (float("-inf"),), (None,), (1e300,), (-1e18,), (1e19,)]
+def test_cents_skip_non_finite_and_reject_huge(spark):
+    values = [(float("nan"),), (float("inf"),), (float("-inf"),), (None,)]
     df = spark.createDataFrame(values, "p double")
-    assert [r.c for r in df.select(cents("p").alias("c")).collect()] == [None] * 7
+    assert [r.c for r in df.select(cents("p").alias("c")).collect()] == [None] * 4
+    for price in (1e300, -1e18, 1e19):
+        with pytest.raises(Exception, match="does not fit"):
+            spark.createDataFrame([(price,)], "p double").select(cents("p")).collect()
     big = spark.createDataFrame([(9.99e17,), (123456789012.345,)], "p double")
     assert [str(r.c) for r in big.select(cents("p").alias("c")).collect()] == ["999000000000000000.00", "123456789012.35"]
