@@ -112,7 +112,7 @@ def identify_languages(df: DataFrame, model: LanguageModel | None, keep: list[st
             for first, end, x, _, _ in batch_vectors(batch.column(n), GRAMS, BITS):
                 langs, score = model.predict(x) if model else (np.full(len(x), None), np.zeros(len(x)))
                 part = batch.slice(first, end - first)
-                yield pa.record_batch([*part.columns[:n], part.column(n + 1), pa.array(langs, pa.string()), pa.array(score)], [*out.names])
+                yield pa.record_batch([*part.columns[:n], part.column(n + 1), pa.array(langs, pa.string()), pa.array(score, pa.float64())], out.names)
 
     inputs = df.select(*keep, F.col(text_col).alias("_text"), has_letter.alias("_letter"))
     out = df.select(*keep).schema.add("_letter", "boolean").add("lang_pred", "string").add("score", "double")

@@ -96,7 +96,7 @@ def score_quality(df: DataFrame, model: QualityModel | None, keep: list[str], te
             n = batch.num_columns - 1
             for first, end, x in _features(batch.column(n)):
                 scores = model.score(x) if model else np.full(len(x), 0.5)
-                yield pa.record_batch([*batch.slice(first, end - first).columns[:n], pa.array(scores)], out.names)
+                yield pa.record_batch([*batch.slice(first, end - first).columns[:n], pa.array(scores, pa.float64())], out.names)
 
     out = df.select(*keep).schema.add("score", "double")
     return df.select(*keep, F.col(text_col).alias("_text")).mapInArrow(score, out)
