@@ -72,6 +72,8 @@ def _sample(texts: DataFrame, rows: int) -> np.ndarray:
     text = F.col(texts.columns[0])
     chosen = F.pmod(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(steps)) < int(steps * min(1.0, rows / max(n, 1)))
     found = texts.where(chosen).mapInArrow(vectors, "x binary").toArrow()
+    if not found.num_rows:
+        return np.empty((0, 1), np.float32)
     x = np.frombuffer(b"".join(found["x"].to_pylist()), np.float32).reshape(found.num_rows, -1)
     return x[np.random.default_rng(7).permutation(len(x))]
 
