@@ -45,9 +45,12 @@ def write_archive(pages: DataFrame, target: str, captured: str = "1970-01-01T00:
     first = rows.groupBy("digest").agg(F.min("page_id").alias("first_id"))
 
     # Joined on the id too, so the copies of a common payload are spread out; a page given twice is stored once.
-    chosen = first.withColumnRenamed("digest", "of")
-    stored = rows.join(chosen, (F.col("digest") == F.col("of")) & F.col("page_id").eqNullSafe(F.col("first_id")))
-    stored.dropDuplicates(["digest", "page_id"]).select("digest", "payload").write.parquet(f"{target}/payloads")
+    def named(page_id: str) -> Column:
+        return F.coalesce(F.col(page_id).cast("string"), F.lit("")).alias("page")
+
+    chosen = first.select("digest", named("first_id"))
+    stored = rows.select("digest", named("page_id"), "payload").join(chosen, ["digest", "page"])
+    stored.dropDuplicates(["digest", "page"]).select("digest", "payload").write.parquet(f"{target}/payloads")
 
     size = F.length("payload")
     lines = rows.select("page_id", "url", "digest", size.alias("size"), sha1_base32(F.col("payload")).alias("sha1")).join(first, "digest")
