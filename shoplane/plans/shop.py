@@ -272,7 +272,7 @@ FROM shop_events WHERE ts IS NOT NULL GROUP BY 1
 
 
 CUSTOMER_RETENTION_SQL = """
-WITH days AS (SELECT DISTINCT customer_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day FROM shop_events WHERE ts IS NOT NULL),
+WITH days AS (SELECT DISTINCT customer_id, CAST(timezone('UTC', ts) AS DATE) AS day FROM shop_events WHERE ts IS NOT NULL),
   cohorts AS (SELECT customer_id, min(day) AS cohort_date FROM days GROUP BY ALL),
   sizes AS (SELECT cohort_date, count(*) AS cohort_size FROM cohorts GROUP BY ALL)
 SELECT cohort_date, CAST(day - cohort_date AS INTEGER) AS day_offset, count(*) AS customers, any_value(cohort_size) AS cohort_size

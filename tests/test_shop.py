@@ -57,3 +57,7 @@ def test_approx_distinct_within_bound(spark, data_root, which):
 def test_daily_funnel(spark, data_root, which):
     d = f"{data_root}/{which}"
     assert_same(shop.daily_funnel(spark, d), d, shop.DAILY_FUNNEL_SQL)
+
+
+def test_customer_retention(spark, sf0001):
+    assert_same(shop.customer_retention(spark, sf0001), sf0001, shop.CUSTOMER_RETENTION_SQL)
