@@ -7,13 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplane.operators.materialize import cache_fully, narrow, partition_sizes
 from shoplane.operators.sampling import bernoulli_sample as _bernoulli
 from shoplane.operators.sampling import first_n, hash_sample
-from shoplane.operators.udfs import costly_null_function, row_udf
 from shoplane.session import snapshot
 from shoplane.sources.tables import load_table
 
-# Seconds the stand-in expensive function spends per row when run as a job here.
-JOB_FUNCTION_COST_SECONDS = 0.0005
-
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "shop_events")
@@ -41,24 +37,6 @@ def checkpointed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot(_events(spark, data_dir))
 
 
-def apply_costly_function(df: DataFrame, cost_seconds: float, id_col: str) -> DataFrame:
-    fn = row_udf(costly_null_function(cost_seconds))
-    return df.select(id_col, fn().alias("result"))
-
-
-def costly_udf_apply(spark: SparkSession, data_dir: str, cost_seconds: float = JOB_FUNCTION_COST_SECONDS) -> DataFrame:
-    """An expensive per-row function over every event, one task per input partition."""
-    return apply_costly_function(_events(spark, data_dir), cost_seconds, "event_id")
-
-
-def costly_udf_narrowed(
-    spark: SparkSession, data_dir: str, n: int = 1, cost_seconds: float = JOB_FUNCTION_COST_SECONDS
-) -> DataFrame:
-    """The expensive function at full parallelism, then the result in exactly ``n`` partitions."""
-    applied = apply_costly_function(_events(spark, data_dir), cost_seconds, "event_id")
-    return narrow(applied, n, barrier="shuffle")
-
-
 def narrow_partitions(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
     """The events in fewer partitions without a shuffle (half of them by default)."""
     e = _events(spark, data_dir)
@@ -81,7 +59,6 @@ def first_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 FIRST_ROWS_SQL = "SELECT * FROM shop_events ORDER BY event_id LIMIT 20"
 FIRST_2000_ROWS_SQL = "SELECT * FROM shop_events ORDER BY event_id LIMIT 2000"
 ALL_EVENTS_SQL = "SELECT * FROM shop_events"
-NULL_RESULT_PER_EVENT_SQL = "SELECT event_id, CAST(NULL AS VARCHAR) AS result FROM shop_events"
 
 
 def bernoulli_sample(spark: SparkSession, data_dir: str, fraction: float = 0.02) -> DataFrame:

@@ -57,15 +57,6 @@ def test_narrowing_keeps_function_parallel(spark, barrier, tasks):
     assert len({r.p for r in out.collect()}) == tasks
 
 
-def test_costly_jobs_return_null_per_row(spark, sf001):
-    for df in (materialize.costly_udf_apply(spark, sf001, 0.0), materialize.costly_udf_narrowed(spark, sf001, 1, 0.0)):
-        rows = df.collect()
-        assert len(rows) == 10000 and all(r.result is None for r in rows)
-    assert materialize.costly_udf_narrowed(spark, sf001, 1, 0.0).rdd.getNumPartitions() == 1
-    r = recipes.range_udf_narrow(spark, sf001, 0.0)
-    assert r.rdd.getNumPartitions() == 1 and r.count() == 10000
-
-
 def test_samples(spark, sf001):
     s = materialize.bernoulli_sample(spark, sf001).count()
     assert abs(s - 200) <= 4 * (10000 * 0.02 * 0.98) ** 0.5 + 1
