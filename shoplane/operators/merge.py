@@ -16,11 +16,14 @@ One writer per table at a time is assumed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import ExitStack
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplane.session import stage
+from shoplane.session import staged
 
 BUCKET_COL = "_bucket"
 
@@ -46,12 +49,14 @@ def merge_into(
     keys: list[str],
     winner: Column,
     buckets: int = 64,
+    derive: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Merge ``updates`` into the keyed table at ``target``, one row per key.
 
     ``winner`` is an aggregate over a key's rows returning a struct whose
     fields are the table's non-key columns (for example ``max(struct(...))``).
     ``buckets`` counts for a new table; an existing one keeps its own number.
+    ``derive`` adds columns to, or filters, the merged rows before they are written.
     """
     columns = updates.columns
     existing = read_keyed(spark, target)
@@ -65,16 +70,19 @@ def merge_into(
         batch = old.unionByName(batch)
     merged = batch.groupBy(BUCKET_COL, *keys).agg(winner.alias("_w")).select(BUCKET_COL, *keys, "_w.*")
     merged = merged.select(*columns, BUCKET_COL)
-    if existing is not None:
-        # The plan reads files that the write below replaces: store the result first.
-        merged = stage(merged, "merge")
-    (
-        merged.repartition(buckets, BUCKET_COL)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COL)
-        .parquet(target)
-    )
+    if derive:
+        merged = derive(merged)
+    with ExitStack() as until_written:
+        if existing is not None:
+            # The plan reads files that the write below replaces: store the result first.
+            merged = until_written.enter_context(staged(merged, "merge"))
+        (
+            merged.repartition(buckets, BUCKET_COL)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET_COL)
+            .parquet(target)
+        )
 
 
 def read_merged(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:

@@ -106,10 +106,11 @@ def rejected_lines(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("error").isNotNull()).select("line_id", "feed", "value", "error")
 
 
-def event_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that cannot be decoded, with the reason; the quarantine of the feed."""
-    lines = load_table(spark, data_dir, "event_lines")
-    return rejected_lines(decode_lines(lines))
+def event_line_rejects(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the lines that cannot be decoded, with the reason, to the new folder ``target``; returns what was written."""
+    path = target or work_dir(spark, "rejected_lines")
+    rejected_lines(decoded_lines(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 EVENT_LINE_REJECTS_SQL = f"""
@@ -257,26 +258,23 @@ FROM d JOIN firsts USING (line_id) GROUP BY customer_id
 """
 
 
-def land_lines(spark: SparkSession, decoded: DataFrame, target: str, buckets: int = 64) -> None:
-    """Merge decoded lines into the landed table keyed by line text; rejects to ``<target>_quarantine``.
+def land_lines(spark: SparkSession, lines: DataFrame, target: str, buckets: int = 64) -> None:
+    """Merge raw lines into the landed table keyed by line text; rejects to ``<target>_quarantine``.
 
     A text already landed keeps the smallest ``line_id`` seen for it, so
-    redeliveries and re-runs add nothing, in any order or batching.  The
-    decoded batch is persisted while it feeds both tables; the quarantine,
-    a small share of the feed, uses an eighth of the buckets.
+    redeliveries and re-runs add nothing, in any order or batching.  The fields
+    depend on the text alone: only texts and ids are merged, and each distinct
+    text is decoded afterwards.  The quarantine, a small share of the feed,
+    uses an eighth of the buckets.
     """
-    decoded = decoded.persist()
-    try:
-        ok = decoded.filter(F.col("error").isNull()).select(*LANDED_COLUMNS)
-        fields = [c for c in LANDED_COLUMNS if c != "value"]
-        merge_into(spark, ok, target, ["value"], F.min(F.struct(*fields)), buckets)
-        rejects = rejected_lines(decoded)
-        quarantine_buckets = max(1, buckets // 8)
-        merge_into(
-            spark, rejects, f"{target}_quarantine", ["line_id"], F.min(F.struct("feed", "value", "error")), quarantine_buckets
-        )
-    finally:
-        decoded.unpersist()
+
+    def accepted(merged: DataFrame) -> DataFrame:
+        return decode_lines(merged).where("error is null").drop("ts_text", "error")
+
+    texts = lines.select("line_id", "value")
+    merge_into(spark, texts, target, ["value"], F.struct(F.min("line_id").alias("line_id")), buckets, accepted)
+    rejects = rejected_lines(decode_lines(lines))
+    merge_into(spark, rejects, f"{target}_quarantine", ["line_id"], F.min(F.struct("feed", "value", "error")), max(1, buckets // 8))
 
 
 LANDED_COLUMNS = ["line_id", "value", "ts", "customer_id", "event_type", "product_id", "price"]
@@ -285,7 +283,8 @@ LANDED_COLUMNS = ["line_id", "value", "ts", "customer_id", "event_type", "produc
 def line_landing_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Land the decoded feed, one row per distinct accepted line text; returns the landed table."""
     path = target or work_dir(spark, "landed_lines")
-    land_lines(spark, decoded_lines(spark, data_dir), path)
+    use_utc(spark)
+    land_lines(spark, load_table(spark, data_dir, "event_lines"), path)
     return read_merged(spark, path, LANDED_COLUMNS)
 
 

@@ -9,7 +9,7 @@ from shoplane.functions.folding import fold_text
 from shoplane.functions.json_fields import parse_json
 from shoplane.functions.wire import decode_lines
 from shoplane.operators.merge import merge_into, read_merged
-from shoplane.plans import feed
+from shoplane.plans import feed, layout
 from shoplane.sources.tables import load_table, stream_table
 from shoplane.streaming import feed as stream_feed
 from shoplane.streaming.sinks import land_stream, run, to_folder
@@ -90,3 +90,36 @@ def test_customer_id_folding(spark, parted):
     accepted = decode_lines(load_table(spark, parted, "event_lines")).where("error is null").count()
     assert got.agg(F.sum("lines")).first()[0] == accepted
     assert got.where("spellings > 1").count() > 0
+
+
+def files_by_bucket(folder) -> set[int]:
+    return {len([f for f in os.listdir(os.path.join(folder, d)) if f.startswith("part-")]) for d in os.listdir(folder) if "=" in d}
+
+
+def test_clustering_and_compaction_leave_one_file_for_each_bucket(spark, parted, tmp_path):
+    layout.partitioned_event_write(spark, parted, str(tmp_path / "plain"))
+    assert max(files_by_bucket(tmp_path / "plain")) > 1
+    layout.clustered_event_write(spark, parted, str(tmp_path / "clustered"))
+    assert files_by_bucket(tmp_path / "clustered") == {1}
+    layout.small_file_compaction(spark, parted, str(tmp_path / "compacted"))
+    assert max(files_by_bucket(tmp_path / "compacted" / "snap_1")) > 1
+    assert files_by_bucket(tmp_path / "compacted" / "snap_2") == {1}
+
+
+def test_accepted_and_quarantined_lines_cover_each_line_once(spark, parted, tmp_path):
+    quarantine = str(tmp_path / "quarantine")
+    feed.event_line_rejects(spark, parted, quarantine)
+    accepted = feed.event_line_decode(spark, parted).where("error is null").select("line_id")
+    ids = accepted.union(spark.read.parquet(quarantine).select("line_id"))
+    every = load_table(spark, parted, "event_lines").select("line_id")
+    assert ids.exceptAll(every).count() == every.exceptAll(ids).count() == 0
+
+
+def test_merging_leaves_no_staged_copy(spark, tmp_path):
+    from shoplane.session import checkpoint_root
+
+    rows = spark.range(10).select(F.col("id").alias("k"), F.col("id").alias("v"))
+    for _ in range(2):
+        merge_into(spark, rows, str(tmp_path / "merged"), ["k"], F.max(F.struct("v")), buckets=2)
+    work = os.path.join(checkpoint_root(spark).removeprefix("file:"), "shoplane")
+    assert not os.path.isdir(work) or not [d for d in os.listdir(work) if d.startswith("merge-")]
