@@ -14,6 +14,10 @@ threshold; linked documents, directly or through others, form a group.
   their own; the rest go on with new pivots.  By the triangle inequality, two
   covered documents of different groups can only link if each lies within
   twice the radius of the other's pivot, and exactly those are compared again.
+* A region too large for one task is dealt into parts, which all also hold a
+  few of its documents in common, so that the groups of the parts join up.
+  What then lies outside the region's largest group is compared with every
+  part, so no link between two parts is missed.
 
 Groups are joined across regions by connected components.
 """
@@ -24,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplane.llm.components import connected_components
@@ -34,6 +38,9 @@ from shoplane.session import stage
 #: One in so many shingles is looked at beyond the least number, to leave out regions that share little.
 SPARE = 12
 
+#: About so many documents of a divided region are held by all of its parts.
+IN_COMMON = 64
+
 
 def shingle_sets(column: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray]]:
     """Row and sorted distinct shingle hashes of each text; A-Z is lower-cased.
@@ -59,7 +66,7 @@ class Region:
         self.sizes = np.array([len(s) for s in sets])
         self.percent = percent
         self.at = np.concatenate([[0], np.cumsum(self.sizes)])
-        _, shingles, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        self.values, shingles, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         owner = np.repeat(np.arange(len(sets)), self.sizes)
         self.centrality = np.add.reduceat(holders[shingles], self.at[:-1]) / self.sizes
         self.shingles = shingles[np.lexsort((shingles, holders[shingles], owner))]
@@ -68,14 +75,25 @@ class Region:
 
     def common(self, i: int, first: int | None = None) -> np.ndarray:
         """How many of the ``first`` shingles of document ``i``, or of all, each document has."""
-        mine = self.shingles[self.at[i] : self.at[i + 1]][:first]
+        return self.having(self.shingles[self.at[i] : self.at[i + 1]][:first])
+
+    def having(self, mine: np.ndarray) -> np.ndarray:
+        """How many of the shingles numbered ``mine`` each document has."""
         begin, count = self.postings[mine], self.postings[mine + 1] - self.postings[mine]
         flat = np.repeat(begin - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
         return np.bincount(self.holders[flat], minlength=len(self.sizes))
 
-    def within(self, i: int, shared: np.ndarray, percent: int) -> np.ndarray:
-        """Documents with a similarity to ``i`` of at least ``percent``."""
-        return np.flatnonzero(100 * shared >= percent * (self.sizes + self.sizes[i] - shared))
+    def within(self, size: int, shared: np.ndarray, percent: int) -> np.ndarray:
+        """Documents with a similarity of at least ``percent`` to a set of ``size`` shingles, given how many they share."""
+        return np.flatnonzero(100 * shared >= percent * (self.sizes + size - shared))
+
+    def linked(self, other: np.ndarray) -> np.ndarray:
+        """Documents linked to a set from outside."""
+        at = np.minimum(np.searchsorted(self.values, other), len(self.values) - 1)
+        known = at[self.values[at] == other]
+        if 100 * len(known) < self.percent * len(other):
+            return np.empty(0, np.int64)
+        return self.within(len(other), self.having(known), self.percent)
 
     def groups(self) -> np.ndarray:
         """The smallest index of each document's linked group."""
@@ -91,14 +109,14 @@ class Region:
             if np.count_nonzero(self.common(i, rarest)) < 2:
                 return
             shared = self.common(i)
-            linked = self.within(i, shared, self.percent)
+            linked = self.within(self.sizes[i], shared, self.percent)
             old = np.unique(root[linked])
             if len(old) > 1:
                 root[np.isin(root, old)] = old[0]
             covered[linked] = True
             if len(linked) > 1:
                 # Twice the radius away: similarity at least 1 - 2 * (1 - threshold).
-                pivots.append((i, self.within(i, shared, max(0, 2 * self.percent - 100))))
+                pivots.append((i, self.within(self.sizes[i], shared, max(0, 2 * self.percent - 100))))
 
         # Central documents first: they cover most others, which then need no comparison of their own.
         for i in np.argsort(-self.centrality, kind="stable"):
@@ -111,12 +129,22 @@ class Region:
         return root
 
 
-def near_duplicate_groups(df: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicate_groups(
+    df: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    part_documents: int = 1000,
+    part_shingles: int = 1 << 21,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
     """The id column, ``n_shingles`` and ``component_id`` of every row.
 
     ``component_id`` is the smallest id reachable by links, the row's own
     included.  Documents without words have no shingles and link to nothing.
     Ids should be unique and not null; a null id links to nothing.
+    One task holds about ``part_documents`` documents or ``part_shingles``
+    shingles of a region at a time; the result does not depend on either.
     """
     docs = df.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     kind = docs.schema["doc"].dataType.simpleString()
@@ -139,12 +167,13 @@ def near_duplicate_groups(df: DataFrame, shingle_words: int = 5, percent: int =
     def region_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, s in shingle_sets(batch.column(1), shingle_words):
-                if batch.column(2)[row].is_valid:
-                    pivots = batch.column(2)[row].values
-                    owner = batch.column(0).take(pa.array(np.full(len(pivots), row)))
-                    yield pa.record_batch([pivots, owner, pa.array([s.tobytes()] * len(pivots), pa.binary())], ["pivot", "doc", "shingles"])
+                places = batch.column(2)[row].values.flatten()
+                owner = batch.column(0).take(pa.array(np.full(len(places[0]), row)))
+                yield pa.record_batch([*places, owner, pa.array([s.tobytes()] * len(owner), pa.binary())], ["pivot", "part", "guest", "doc", "shingles"])
+
+    def join_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links within each part."""
 
-    def join_region(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def linked(ids: list, sets: list[bytes]) -> Iterator[pa.RecordBatch]:
             if len(ids) > 1:
                 order = sorted(range(len(ids)), key=ids.__getitem__)
@@ -154,17 +183,43 @@ def near_duplicate_groups(df: DataFrame, shingle_words: int = 5, percent: int =
                     a, b = zip(*ends, strict=True)
                     yield pa.record_batch([pa.array(a, id_type), pa.array(b, id_type)], ["a", "b"])
 
-        pivot, ids, sets = None, [], []
+        place, ids, sets = None, [], []
         for batch in batches:
             id_type = batch.schema.field("doc").type
-            for p, doc, s in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if p != pivot:
+            for pivot, part, _, doc, s in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if (pivot, part) != place:
                     yield from linked(ids, sets)
-                    pivot, ids, sets = p, [], []
+                    place, ids, sets = (pivot, part), [], []
                 ids.append(doc)
                 sets.append(s)
         yield from linked(ids, sets)
 
+    def join_guests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links between a part and its guests, which follow it one by one; ``doc`` is the group known so far."""
+        place, groups, sets, region = None, [], [], None
+        for batch in batches:
+            id_type = batch.schema.field("doc").type
+            links = set()
+            for pivot, part, guest, group, s in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if (pivot, part) != place:
+                    place, groups, sets, region = (pivot, part), [], [], None
+                if not guest:
+                    groups.append(group)
+                    sets.append(np.frombuffer(s, np.uint64))
+                elif groups:
+                    region = region or Region(sets, percent)
+                    links |= {(group, groups[i]) for i in region.linked(np.frombuffer(s, np.uint64)) if groups[i] != group}
+            if links:
+                a, b = zip(*links, strict=True)
+                yield pa.record_batch([pa.array(a, id_type), pa.array(b, id_type)], ["a", "b"])
+
+    def joined(placed: DataFrame, name: str, join) -> DataFrame:
+        """Links found by ``join`` where documents ``of`` go to ``places`` under the id ``name``."""
+        # The list of documents in regions grows with the corpus: it is never broadcast.
+        texts = docs.join(placed.hint("merge"), F.col("doc") == F.col("of")).select(F.col(name).alias("doc"), "text", "places")
+        sets = texts.mapInArrow(region_sets, f"pivot {kind}, part int, guest boolean, doc {kind}, shingles binary")
+        return sets.repartition("pivot", "part").sortWithinPartitions("pivot", "part", "guest").mapInArrow(join, f"a {kind}, b {kind}")
+
     described = stage(docs.mapInArrow(describe, f"doc {kind}, n bigint, sum bigint, mixed bigint, head array<bigint>"), "shingle-heads")
     point = ["n", "sum", "mixed"]
     points = described.where("n > 0 and doc is not null").groupBy(*point).agg(F.min("doc").alias("point"))
@@ -181,15 +236,33 @@ def near_duplicate_groups(df: DataFrame, shingle_words: int = 5, percent: int =
     spare = F.col("n") * (0.99 * percent / (100 + percent) / SPARE)
     least = F.floor(F.col("n") * (0.99 * percent / 100 / SPARE)) + 1
     regions = shared.withColumns({"left_over": left_over, "all": F.sum("c").over(Window.partitionBy("doc"))})
-    regions = regions.where((F.col("left_over") > spare) & (F.col("all") >= least)).select("doc", "pivot")
+    regions = regions.where((F.col("left_over") > spare) & (F.col("all") >= least)).select("doc", "pivot", "n")
     regions = stage(regions, "regions")
-    busy = regions.groupBy("pivot").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("pivot")
-    wanted = regions.join(busy, "pivot").groupBy("doc").agg(F.collect_list("pivot").alias("pivots")).withColumnRenamed("doc", "of")
+    parts = F.ceil(F.greatest(F.col("members") / part_documents, F.col("shingles") / part_shingles)).cast("int")
+    busy = regions.groupBy("pivot").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("shingles")).where("members > 1")
+    own = F.pmod(F.xxhash64("doc", F.lit(1)), "parts").cast("int").alias("own")
+    common = (F.pmod(F.xxhash64("doc"), "members") < IN_COMMON).alias("common")
+    members = regions.join(busy.withColumn("parts", parts), "pivot").select("doc", "pivot", "parts", own, common)
+
+    def places(numbers: Column, guest: bool) -> Column:
+        return F.transform(numbers, lambda part: F.struct(F.col("pivot"), part.alias("part"), F.lit(guest).alias("guest")))
+
+    every = F.sequence(F.lit(0), F.col("parts") - 1)
+    held = members.select("doc", places(F.when(F.col("common"), every).otherwise(F.array("own")), False).alias("places"))
+    held = held.groupBy(F.col("doc").alias("of")).agg(F.flatten(F.collect_list("places")).alias("places"))
+    found = connected_components(joined(held, "of", join_part))
 
-    # The list of documents in regions grows with the corpus: it is never broadcast.
-    sets = docs.join(wanted.hint("merge"), F.col("doc") == F.col("of")).select("doc", "text", "pivots").mapInArrow(region_sets, f"pivot {kind}, doc {kind}, shingles binary")
-    links = sets.repartition("pivot").sortWithinPartitions("pivot").mapInArrow(join_region, f"a {kind}, b {kind}")
-    found = connected_components(links)
+    divided = members.where("parts > 1")
+    if not divided.isEmpty():
+        divided = divided.join(found, F.col("doc") == F.col("node"), "left").withColumn("group", F.coalesce("component", "doc"))
+        divided = stage(divided.select("doc", "pivot", "parts", "own", "group"), "divided-regions")
+        largest = divided.groupBy("pivot", "group").agg(F.count(F.lit(1)).alias("c")).groupBy("pivot").agg(F.max(F.struct("c", "group"))["group"].alias("largest"))
+        outside = divided.join(largest, "pivot").where("group <> largest")
+        visited = divided.join(outside.select("pivot").distinct(), "pivot", "left_semi").select("doc", "group", places(F.array("own"), False).alias("places"))
+        visits = visited.unionByName(outside.select("doc", "group", places(every, True).alias("places")))
+        visits = visits.groupBy(F.col("doc").alias("of"), "group").agg(F.flatten(F.collect_list("places")).alias("places"))
+        between = joined(visits, "group", join_guests)
+        found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(between))
 
     grouped = points.join(found, F.col("point") == F.col("node"), "left").select(*point, F.coalesce("component", "point").alias("component_id"))
     out = described.select("doc", *point).join(grouped, point, "left")

@@ -1,12 +1,15 @@
+import random
+
 import numpy as np
 import pytest
 
+from shoplane.llm import jaccard_join
 from shoplane.llm.components import connected_components
 from shoplane.llm.jaccard_join import near_duplicate_groups
 from shoplane.llm.substring_dedup import remove_repeated_passages
 from shoplane.llm.suffix_dedup import remove_repeated_strings
 from shoplane.llm.suffix_order import suffix_order
-from tests.llm.rows import WORD, by_id, documents
+from tests.llm.rows import WORD, by_id, documents, prose, texts
 
 
 def test_suffix_order_equals_plain_sorting():
@@ -55,9 +58,22 @@ def test_repeated_passages_equal_brute_force(spark):
         assert got[i] == (len(words), len(gone), " ".join(w for k, w in enumerate(words) if k not in gone))
 
 
-@pytest.mark.parametrize(("n", "percent"), [(4, 85), (5, 80), (2, 60)])
-def test_near_duplicates_equal_brute_force(spark, n, percent):
-    df = documents(spark)
+def family(seed: int) -> list[str]:
+    """Copies of one text with more and more changes, some near each other only through a third."""
+    rng, words = random.Random(seed), prose(seed, 60).split(" ")
+    out = []
+    for i in range(60):
+        changed = list(words)
+        for _ in range(rng.randrange(1 + i // 10)):
+            changed[rng.randrange(len(words))] = f"x{rng.randrange(9)}"
+        out.append(" ".join(changed))
+    return out
+
+
+@pytest.mark.parametrize(("n", "percent", "part", "in_common"), [(4, 85, 1000, 64), (5, 80, 1000, 64), (2, 60, 1000, 64), (4, 85, 7, 1), (4, 85, 7, 0), (2, 80, 3, 2)])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, n, percent, part, in_common):
+    monkeypatch.setattr(jaccard_join, "IN_COMMON", in_common)
+    df = documents(spark, texts() + family(21))
     sets = {}
     for i, text in by_id(df).items():
         words = WORD.findall(text.lower() if text.isascii() else text.translate({c: c + 32 for c in range(65, 91)}))
@@ -68,7 +84,7 @@ def test_near_duplicates_equal_brute_force(spark, n, percent):
             if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
                 low, high = sorted((group[i], group[j]))
                 group = {k: low if g == high else g for k, g in group.items()}
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicate_groups(df, n, percent).collect()}
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicate_groups(df, n, percent, part_documents=part).collect()}
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
