@@ -215,8 +215,7 @@ def near_duplicate_groups(
 
     def joined(placed: DataFrame, name: str, join) -> DataFrame:
         """Links found by ``join`` where documents ``of`` go to ``places`` under the id ``name``."""
-        # The list of documents in regions grows with the corpus: it is never broadcast.
-        texts = docs.join(placed.hint("merge"), F.col("doc") == F.col("of")).select(F.col(name).alias("doc"), "text", "places")
+        texts = docs.join(placed, F.col("doc") == F.col("of")).select(F.col(name).alias("doc"), "text", "places")
         sets = texts.mapInArrow(region_sets, f"pivot {kind}, part int, guest boolean, doc {kind}, shingles binary")
         return sets.repartition("pivot", "part").sortWithinPartitions("pivot", "part", "guest").mapInArrow(join, f"a {kind}, b {kind}")
 
@@ -250,7 +249,8 @@ def near_duplicate_groups(
     every = F.sequence(F.lit(0), F.col("parts") - 1)
     held = members.select("doc", places(F.when(F.col("common"), every).otherwise(F.array("own")), False).alias("places"))
     held = held.groupBy(F.col("doc").alias("of")).agg(F.flatten(F.collect_list("places")).alias("places"))
-    found = connected_components(joined(held, "of", join_part))
+    # The list of documents in regions grows with the corpus: it is never broadcast.
+    found = connected_components(joined(held.hint("merge"), "of", join_part))
 
     divided = members.where("parts > 1")
     if not divided.isEmpty():
@@ -261,7 +261,8 @@ def near_duplicate_groups(
         visited = divided.join(outside.select("pivot").distinct(), "pivot", "left_semi").select("doc", "group", places(F.array("own"), False).alias("places"))
         visits = visited.unionByName(outside.select("doc", "group", places(every, True).alias("places")))
         visits = visits.groupBy(F.col("doc").alias("of"), "group").agg(F.flatten(F.collect_list("places")).alias("places"))
-        between = joined(visits, "group", join_guests)
+        # Stored, the list has a known size: Spark broadcasts a short one and spares the other texts the shuffle.
+        between = joined(stage(visits, "region-visits"), "group", join_guests)
         found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(between))
 
     grouped = points.join(found, F.col("point") == F.col("node"), "left").select(*point, F.coalesce("component", "point").alias("component_id"))
