@@ -19,11 +19,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import ExitStack
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplane.session import staged
+from shoplane.sources.tables import read_written
 
 BUCKET_COL = "_bucket"
 
@@ -33,15 +33,6 @@ def key_bucket(keys: list[str], buckets: int) -> Column:
     return F.concat(F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("string"), F.lit(f"-of-{buckets}"))
 
 
-def read_keyed(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(target)
-    except AnalysisException as e:
-        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
-
-
 def merge_into(
     spark: SparkSession,
     updates: DataFrame,
@@ -59,7 +50,7 @@ def merge_into(
     ``derive`` adds columns to, or filters, the merged rows before they are written.
     """
     columns = updates.columns
-    existing = read_keyed(spark, target)
+    existing = read_written(spark, target)
     known = existing.select(BUCKET_COL).first() if existing is not None else None
     if known:
         buckets = int(known[0].rpartition("-")[2])

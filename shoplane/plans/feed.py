@@ -5,10 +5,10 @@ line is accepted or rejected by exactly the same rule everywhere, in batch and
 in streaming.  Counting jobs aggregate with partial (map-side) aggregation,
 so a hot feed or a hot customer never lands whole in one task, and set
 rejects aside inside the aggregates rather than with a filter, which Catalyst
-would push below the decoding and evaluate twice.  "The first copy of a line
-text" is a grouped minimum of ``(line_id, ...)`` per text, reduced map-side,
-so a text delivered very many times (all empty lines are one text) costs one
-row per map task; no job joins the feed to itself on the text."""
+would push below the decoding and evaluate twice.  Redelivered texts are
+reduced map-side to the text and its smallest ``line_id``, so a text delivered
+very many times (all empty lines are one text) costs one row per map task.
+"""
 
 from __future__ import annotations
 
@@ -118,22 +118,12 @@ SELECT line_id, feed, value, error FROM ({DECODED_LINES_SQL}) d WHERE error IS N
 """
 
 
-def first_copies(lines: DataFrame, *carry: str) -> DataFrame:
-    """The first delivery (smallest ``line_id``) of each distinct line text, with ``carry`` columns.
-
-    A grouped minimum: Spark reduces each text map-side before the shuffle, so
-    a text delivered very many times (all empty lines are one text) costs one
-    row per map task, not one row per copy.
-    """
-    first = lines.groupBy("value").agg(F.min(F.struct("line_id", *carry)).alias("_first"))
-    return first.select("value", "_first.*")
-
-
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed: lines, rejects by reason, accepted lines without a readable time, redeliveries.
 
-    Redeliveries per feed = lines of the feed minus first copies that came on
-    it; both sides are aggregates, so the line table is never joined to itself.
+    Redeliveries per feed = lines of the feed minus the first deliveries that
+    came on it.  The smallest ``line_id`` of each text finds its feed through a
+    join of ids and text digests, not of texts.
     """
     decoded = decoded_lines(spark, data_dir)
     per_feed = decoded.groupBy("feed").agg(
@@ -142,8 +132,11 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("error") == "price").alias("price_errors"),
         F.count_if(F.col("error").isNull() & F.col("ts").isNull()).alias("no_time"),
     )
-    firsts = first_copies(decoded.select("line_id", "feed", "value"), "feed")
-    firsts_per_feed = firsts.groupBy("feed").agg(F.count(F.lit(1)).alias("_firsts"))
+    lines = load_table(spark, data_dir, "event_lines")
+    digest = F.xxhash64("value").alias("digest")
+    firsts = lines.groupBy("value").agg(F.min("line_id").alias("line_id")).select("line_id", digest)
+    delivered = lines.select("line_id", digest, "feed").join(firsts, ["line_id", "digest"], "left_semi")
+    firsts_per_feed = delivered.groupBy("feed").agg(F.count(F.lit(1)).alias("_firsts"))
     return per_feed.join(firsts_per_feed, "feed", "left").select(
         "feed", "lines", "field_count_errors", "price_errors", "no_time",
         (F.col("lines") - F.coalesce(F.col("_firsts"), F.lit(0))).alias("repeats"),
@@ -225,27 +218,17 @@ GROUP BY event_type
 """
 
 
-def distinct_accepted_lines(decoded: DataFrame, *columns: str) -> DataFrame:
-    """One accepted line per distinct text (the copy with the smallest ``line_id``), with ``columns``.
-
-    Decoded fields are functions of the text, so every copy carries the same
-    ones.  Rejects are set aside inside the aggregate, not by a filter, so
-    the decoding runs once per line.
-    """
-    ok = F.col("error").isNull()
-    first = decoded.groupBy("value").agg(F.min(F.when(ok, F.struct("line_id", *columns))).alias("_first"))
-    return first.filter(F.col("_first").isNotNull()).select("value", "_first.*")
-
-
 def customer_activity_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer, from the raw feed without rejects and redelivered copies."""
-    events = distinct_accepted_lines(decoded_lines(spark, data_dir), "customer_id", "event_type", "price")
-    purchase = F.col("event_type") == "Purchase"
-    return events.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("events"),
+    events = decode_lines(load_table(spark, data_dir, "event_lines").select("value").distinct())
+    ok = F.col("error").isNull()
+    purchase = ok & (F.col("event_type") == "Purchase")
+    grouped = events.groupBy("customer_id").agg(
+        F.count_if(ok).alias("events"),
         F.count_if(purchase).alias("purchases"),
         sum_cents(F.when(purchase, F.col("price"))).alias("spend"),
     )
+    return grouped.filter(F.col("events") > 0)
 
 
 CUSTOMER_ACTIVITY_FROM_FEED_SQL = f"""

@@ -25,11 +25,12 @@ def full_cache_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def cached_first_rows(spark: SparkSession, data_dir: str, n: int = 2000) -> DataFrame:
     """Fill the cache with every partition of the events, then preview the first ``n`` by id.
 
-    The returned preview reads the cached copy; the caller releases it with
-    ``unpersist`` on the table or ``spark.catalog.clearCache()``.
+    The preview is read from the cache and stored, and the cache released, so later jobs see the table as it is.
     """
     cached, _ = cache_fully(_events(spark, data_dir))
-    return first_n(cached, n, ["event_id"])
+    preview = snapshot(first_n(cached, n, ["event_id"]))
+    cached.unpersist()
+    return preview
 
 
 def checkpointed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ and a streaming job over the same table see the same columns and types.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -99,3 +100,13 @@ def stream_folder(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder)
+
+
+def read_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data under ``path``; None if nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None

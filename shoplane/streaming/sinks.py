@@ -13,12 +13,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplane.sources.tables import read_written
+
 BATCH_COL = "_batch"
 
 
@@ -106,17 +107,14 @@ def start_stream(
 
 def read_landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The rows landed under ``path`` (without the batch column); empty when nothing landed yet."""
-    try:
-        return spark.read.parquet(path).select(*[f.name for f in schema.fields])
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    landed = read_written(spark, path)
+    return spark.createDataFrame([], schema) if landed is None else landed.select(*[f.name for f in schema.fields])
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """For an update-mode sink: each key's row from the latest micro-batch that emitted it."""
-    try:
-        landed = spark.read.parquet(path)
-    except AnalysisException:
+    landed = read_written(spark, path)
+    if landed is None:
         return spark.createDataFrame([], schema)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = landed.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COL).alias("_v"))

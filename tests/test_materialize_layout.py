@@ -37,11 +37,12 @@ def test_full_cache_count_releases_cache(spark, sf001):
     assert all(c == 0 for c, _ in _storage(spark))
 
 
-def test_cached_first_rows(spark, sf001):
+def test_cached_first_rows_releases_cache(spark, sf001):
+    spark.catalog.clearCache()
     out = materialize.cached_first_rows(spark, sf001)
+    assert all(c == 0 for c, _ in _storage(spark))
     ids = [r.event_id for r in out.collect()]
     assert len(ids) == 2000 and ids == sorted(ids)
-    spark.catalog.clearCache()
 
 
 def _partition_of_call():
