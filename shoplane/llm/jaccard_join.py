@@ -225,9 +225,9 @@ def near_duplicate_groups(
 
     heads = described.select("doc", "n", "head").join(points.select("point"), F.col("doc") == F.col("point"), "left_semi")
     # Extremes are combined map-side and joined back: the holders of a very common shingle never gather in one task.
-    holders = described.where("doc is not null").select("doc", "mixed", F.explode("head").alias("shingle")).groupBy("shingle")
-    pivots = holders.agg(F.min("doc").alias("pivot"), F.min("mixed").alias("least"), F.max("mixed").alias("most"))
-    pivots = pivots.where("least < most").select("shingle", "pivot")  # held by different sets
+    holders = described.where("doc is not null").select("doc", F.explode("head").alias("shingle")).groupBy("shingle")
+    pivots = holders.agg(F.min("doc").alias("pivot"), F.max("doc").alias("last"))
+    pivots = pivots.where("pivot < last").select("shingle", "pivot")
     seen = heads.select("doc", "n", F.explode("head").alias("shingle")).join(pivots, "shingle")
     shared = seen.groupBy("doc", "pivot").agg(F.count(F.lit(1)).alias("c"), F.first("n").alias("n"))
     # Linked documents share more than n / SPARE head shingles; both may leave out just under half of that.
