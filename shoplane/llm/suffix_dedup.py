@@ -8,7 +8,9 @@ left out; text that repeats with all its surroundings is settled by one digest.
 The rest goes to the parts, a piece of text with a common middle to the same
 part.  Each part sorts its suffixes with a difference cover (sorted triples,
 recursion on their names, merge of the remaining suffixes) and compares the
-first ``length`` bytes of neighbours.
+first ``length`` bytes of neighbours.  An anchor with more text than one sort
+takes, such as a passage that very many documents quote, is never gathered:
+the hashes of its windows are counted where they arise and then combined.
 
 A byte goes if a window over it also starts anywhere else, the same document
 included; with ``keep_first`` the occurrence with the smallest id and place
@@ -120,6 +122,25 @@ def remove_repeated_strings(
                     rows, deals, lows, opens, texts = zip(*out, strict=True)
                     yield pa.record_batch([pa.array(deals), batch.column(0).take(pa.array(rows)), pa.array(lows, pa.int64()), pa.array(opens), pa.array(texts, pa.binary())], ["deal", "doc", "first", "open", "piece"])
 
+    def single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The hash of each window of the crowded runs; the anchor is part of it, since only runs of one anchor are compared."""
+        for batch in batches:
+            for first, end, data, offsets in text_slices(batch.column(1)):
+                hashed = byte_hash(data)
+                for row in range(first, end):
+                    place, anchor, judged = list_values(batch.column(2), row, ("place", "anchor", "open"))
+                    base, n = offsets[row - first], offsets[row - first + 1] - offsets[row - first]
+                    start, more, _ = unpack(place)
+                    fits = np.flatnonzero(start + more + length <= n)
+                    if not len(fits):
+                        continue
+                    counts = more[fits] + 1
+                    run = np.repeat(fits, counts)
+                    at = start[run] + np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
+                    window = mix(hashed.of(base + at, base + at + length) ^ mix(anchor.view(np.uint64)[run]))
+                    owner = batch.column(0).take(pa.array(np.full(len(run), row)))
+                    yield pa.record_batch([owner, pa.array(at), pa.array(signed(window)), pa.array(judged[run] > 0)], ["doc", "at", "window", "open"])
+
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Groups of pieces arrive one after the other; whole groups are sorted together, a bounded number of bytes at a time."""
 
@@ -180,17 +201,29 @@ def remove_repeated_strings(
         first_of_text.alias("source"),
         (F.min("context").over(same_anchor) < F.max("context").over(same_anchor)).alias("differs"),
     )
+    # Each run sends at most one piece to a part.
+    in_part = F.count_if(F.col("open") | F.col("source")).over(same_anchor)
+    judged = judged.withColumn("crowded", in_part * (length + block) > MAX_LENGTH)
     judged = stage(judged.where("not open or differs"), "string-runs")
 
     unsettled = judged.where("differs and (open or source)")
-    dealt = with_found(docs, by_document(unsettled, F.col("place"), F.col("anchor"), F.col("open"))).mapInArrow(
+    run = F.col("place"), F.col("anchor"), F.col("open")
+    dealt = with_found(docs, by_document(unsettled.where("not crowded"), *run)).mapInArrow(
         pieces, f"deal bigint, doc {kind}, first bigint, open boolean, piece binary"
     )
     sorted_parts = dealt.repartition("deal").sortWithinPartitions("deal").mapInArrow(sort_suffixes, f"doc {kind}, first bigint, last bigint")
 
+    single = with_found(docs, by_document(unsettled.where("crowded"), *run)).where("found is not null").mapInArrow(
+        single_windows, f"doc {kind}, at bigint, window bigint, open boolean"
+    )
+    here = F.struct("doc", "at")
+    known = single.groupBy("window").agg(F.count("*").alias("n"), *([F.min(here).alias("earliest")] if keep_first else [])).where("n > 1")
+    common = single.where("open").join(known, "window").where(here > F.col("earliest") if keep_first else F.lit(True))
+    common = common.select("doc", F.col("at").alias("first"), F.col("at").alias("last"))
+
     first = F.shiftright("place", 32)
     settled = judged.where("not open").select("doc", first.alias("first"), (first + F.shiftright("place", 16).bitwiseAND(0xFFFF)).alias("last"))
-    found = by_document(settled.unionByName(sorted_parts), F.col("first"), F.col("last"))
+    found = by_document(settled.unionByName(sorted_parts).unionByName(common), F.col("first"), F.col("last"))
     out = with_found(docs, found).mapInArrow(cut, f"doc {kind}, n_bytes bigint, n_removed bigint, spans array<struct<start: int, end: int>>, kept binary")
     return out.withColumnRenamed("doc", id_col)
 

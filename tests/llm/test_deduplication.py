@@ -1,9 +1,10 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from shoplane.llm import jaccard_join
+from shoplane.llm import jaccard_join, suffix_dedup
 from shoplane.llm.components import connected_components
 from shoplane.llm.jaccard_join import near_duplicate_groups
 from shoplane.llm.substring_dedup import remove_repeated_passages
@@ -38,6 +39,31 @@ def test_repeated_strings_equal_brute_force(spark, length):
         assert (got[doc]["n_bytes"], got[doc]["n_removed"], bytes(got[doc]["kept"])) == (len(data), gone.sum(), kept)
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_a_string_in_very_many_documents_is_never_gathered(spark, monkeypatch, keep_first):
+    length, most, solve = 100, 5000, suffix_dedup._repeats
+
+    def bounded(rows, *args):
+        held = Counter()
+        for deal, *_, piece in rows:
+            held[deal] += len(piece)
+        assert max(held.values()) <= most
+        return solve(rows, *args)
+
+    monkeypatch.setattr(suffix_dedup, "MAX_LENGTH", most)
+    monkeypatch.setattr(suffix_dedup, "_repeats", bounded)
+    quoted, rare = prose(40, 60), prose(41, 40)
+    rows = [f"{prose(100 + i, 30)} {quoted} {prose(400 + i, 30)}" for i in range(150)] + [prose(42, 20) + rare, prose(43, 20) + rare]
+    df = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string").repartition(3)
+    got = {r["doc_id"]: bytes(r["kept"]).decode() for r in remove_repeated_strings(df, length, keep_first).collect()}
+    places: dict[str, list] = {}
+    for i, text in enumerate(rows):
+        for j in range(len(text) - length + 1):
+            places.setdefault(text[j : j + length], []).append((i, j))
+    gone = {(i, j + k) for found in places.values() if len(found) > 1 for i, j in found[keep_first:] for k in range(length)}
+    assert got == {i: "".join(c for j, c in enumerate(text) if (i, j) not in gone) for i, text in enumerate(rows)}
+
+
 def test_first_string_stays_and_characters_stay_whole(spark):
     text = "é" * 100
     df = spark.createDataFrame([(2, "b" + text), (1, "a" + text)], "doc_id bigint, text string")
