@@ -43,8 +43,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings that occur more than once out of the texts; drop documents of which nothing is left."""
-    cut = remove_repeated_strings(docs, length=REPEAT_BYTES, whole_characters=True).where("n_removed > 0")
+    """Leave strings that occur more than once only where they occur first; drop documents of which nothing is left."""
+    cut = remove_repeated_strings(docs, length=REPEAT_BYTES, keep_first=True, whole_characters=True).where("n_removed > 0")
     cut = cut.select(F.col("doc_id").alias("_id"), F.col("kept").cast("string").alias("_kept")).dropDuplicates(["_id"])
     joined = docs.join(cut, F.col("doc_id") == F.col("_id"), "left").withColumn("_text", F.when(F.col("_id").isNull(), F.col("text")).otherwise(F.col("_kept")))
     return _with_text(joined.where("_id is null or trim(_text) <> ''"), "_text", docs.columns)
