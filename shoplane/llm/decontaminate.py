@@ -5,7 +5,9 @@ and items get 64-bit SimHash fingerprints of their word shingles.  A
 fingerprint is split into one block more than the Hamming radius, so two
 fingerprints within the radius agree in at least one block, and an index by
 block finds them all.  Candidates are verified by the exact weighted Jaccard
-similarity of their shingles, each weighted by how often it occurs.
+similarity of their shingles, each weighted by how often it occurs.  A document
+shorter than an item is one window, compared with every item that has enough of
+its shingles.
 
 Fingerprints are only made where a document shares a shingle with an item,
 since windows without one have similarity 0.  Items are compared in blocks of
@@ -60,6 +62,7 @@ class ItemIndex:
         every = np.concatenate([*self.grams, np.empty(0, np.uint64)])
         order = np.argsort(every, kind="stable")
         self.known, self.owner = every[order], owner[order]
+        self.lengths, self.n_grams = np.array(self.sizes, np.int64), np.array([len(g) for g in self.grams], np.int64)
         self.seen = np.zeros(1 << 20, bool)
         self.seen[every >> np.uint64(44)] = True
         cuts = np.linspace(0, 64, radius + 2).astype(int)
@@ -83,6 +86,12 @@ class ItemIndex:
         begin, end = np.searchsorted(self.known, grams, "left"), np.searchsorted(self.known, grams, "right")
         return {self.sizes[i] for i in np.unique(np.concatenate([self.owner[a:b] for a, b in zip(begin, end, strict=True)]))}
 
+    def longer(self, grams: np.ndarray, n_words: int, threshold: float) -> np.ndarray:
+        """Items of more than ``n_words`` words that share enough of these distinct shingles to be that similar."""
+        begin, end = np.searchsorted(self.known, grams, "left"), np.searchsorted(self.known, grams, "right")
+        items, shared = np.unique(np.concatenate([self.owner[a:b] for a, b in zip(begin, end, strict=True)]), return_counts=True)
+        return items[(self.lengths[items] > n_words) & (shared / self.n_grams[items] >= threshold)]
+
     def near(self, size: int, prints: np.ndarray) -> set[tuple[int, int]]:
         """(window, item) pairs of items of ``size`` words within the Hamming radius."""
         items, own, keys, orders = self.by_length[size]
@@ -103,6 +112,11 @@ class ItemIndex:
         for n in sorted({min(self.n, size) for size in self.by_length}):
             grams = chained(hashed, n)
             hits = self.hits(grams)
+            if len(hits) and len(hashed) < max(self.by_length):
+                for item in self.longer(np.unique(grams[hits]), len(hashed), threshold).tolist():
+                    similarity = weighted_similarity(grams, self.grams[item])
+                    if similarity >= threshold:
+                        best[item] = similarity, 0
             for size in sorted(s for s in (self.lengths_at(np.unique(grams[hits])) if len(hits) else ()) if min(self.n, s) == n and s <= len(hashed)):
                 width = size - n + 1
                 # Windows that hold a hit, in stretches.
@@ -118,7 +132,7 @@ class ItemIndex:
                         if similarity >= threshold:
                             best[item] = max(best.get(item, (0.0, 0)), (similarity, -int(start)))
         for item, (similarity, start) in best.items():
-            yield item, -start, int(self.sizes[item]), similarity
+            yield item, -start, min(int(self.sizes[item]), len(hashed)), similarity
 
 
 def find_benchmark_items(
