@@ -17,6 +17,17 @@ from pyspark.sql import functions as F
 
 _SPACE = r"[ \t\n\x0B\f\r]"
 _SYMBOL = r"[#*$%&|<>]"
+_MARK = r"[\p{S}#*%&\\]"
+
+#: Several marks in a row, or one that ends a word; not those of amounts such as 5%.
+_MARKED = rf"{_MARK}{{2,}}|(?<=[^\s\p{{N}}]){_MARK}(?=\s|$)"
+_CAPITALS = r"(?<!\p{L})\p{Lu}[\p{Lu}\p{M}]++(?!\p{L})"
+_SEPARATOR = r"(?:^|(?<=\s))[|/\\<>»›·•→~–—-]+(?=\s|$)"
+
+#: Quotes and an end mark belong to any line, however short.
+_USUAL_MARKS = 3
+#: Fewer words in capitals may be a heading or a name.
+_SHOUTED_WORDS = 4
 
 #: Lines that say nothing about a document's subject.
 BOILERPLATE = (
@@ -27,7 +38,7 @@ BOILERPLATE = (
 
 @dataclass(frozen=True)
 class LineRules:
-    """Thresholds: shares of a line's words (``symbol``, ``shout``, ``navigation``), then of a document's text."""
+    """Thresholds: shares of a line's words (``symbol``, also of its characters, ``shout``, ``navigation``), then of a document's text."""
 
     symbol_share: float = 0.3
     shout_share: float = 0.5
@@ -85,9 +96,15 @@ def line_fails(line: Column, rules: LineRules) -> Column:
     n = F.regexp_count(line, F.lit(r"[^ \t\n\x0B\f\r]+"))
 
     def judged(n: Column) -> Column:
-        navigation = (n >= 4) & (_share(line, r"(?:^|(?<=\s))[|>»·•](?=\s|$)", n) >= rules.navigation_share)
-        noise = line.rlike(_SYMBOL) & (_share(line, r"[#*$%&|<>]{2,}", n) >= rules.symbol_share)
-        shouting = line.rlike("!!") & (_share(line, r"\p{Lu}[^\p{Ll}\s]*!{2,}", n) >= rules.shout_share)
+        # A single dash or slash also stands in sentences.
+        separated = line.rlike("[|>»·•]") | (F.regexp_count(line, F.lit(_SEPARATOR)) >= 2)
+        navigation = (n >= 4) & (_share(line, _SEPARATOR, n) >= rules.navigation_share) & separated
+        visible = F.length(F.translate(line, " \t\r", ""))
+        marks = F.regexp_count(line, F.lit(r"[\p{P}\p{S}]")) - _USUAL_MARKS
+        noise = (marks > 0) & (marks >= rules.symbol_share * visible) | line.rlike(_MARK) & (_share(line, _MARKED, n) >= rules.symbol_share)
+        capitals = F.regexp_count(line, F.lit(_CAPITALS))
+        shouting = line.rlike(r"\p{Lu}{2}") & (capitals >= _SHOUTED_WORDS) & (capitals >= rules.shout_share * n)
+        shouting |= line.rlike("!!") & (_share(line, r"\p{Lu}[^\p{Ll}\s]*!{2,}", n) >= rules.shout_share)
         boilerplate = (n <= rules.boilerplate_words) & line.rlike(BOILERPLATE)
         return navigation | noise | shouting | boilerplate
 

@@ -58,6 +58,35 @@ def test_line_rules_reject_noise_and_keep_prose(spark):
     assert got[0]["clean_text"] == got[21]["clean_text"] == good
 
 
+def test_line_rules_know_noise_of_any_kind(spark):
+    # Made up for the test: typical junk lines of web pages.
+    junk = [
+        "BUY CHEAP PILLS NOW CLICK THE LINK BELOW",
+        "BUY! CHEAP! PILLS! NOW!",
+        "----- ..... ===== ~~~~~ _____",
+        "# $ % & * # $ %",
+        "word# other$ thing^ more~ text",
+        "Home / About / Products / Contact",
+        "Home - About us - Products - Contact",
+    ]
+    fine = [
+        '"No!"',
+        "Sales rose 5% to $12 (from $11), a gain of 9%.",
+        "NASA and ESA plan a mission - the first of its kind.",
+        "« Quoi ? Non ! » dit-elle ; puis : rien.",
+        "THE END",
+        "- Yes, I do.",
+        "Johnson & Johnson",
+        "Они пришли, увидели — и победили.",
+    ]
+    good = prose(20, 200, 5000)
+    plain = good.replace("\n", " ").split()
+    rows = ["\n".join([good, *junk, *fine]), good.replace("w", "word").upper(), " / ".join(plain), "^ ".join(plain), " ".join(f"{w} =+= ~" for w in plain)]
+    got = {r["doc_id"]: r for r in apply_line_rules(spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")).collect()}
+    assert got[0]["clean_text"] == "\n".join([good, *fine])
+    assert [got[i]["kept"] for i in range(len(rows))] == [True] + [False] * 4
+
+
 def test_models_on_held_out_texts(spark, sf001):
     langs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     held = queries.language_predictions(spark, sf001).where("held_out").join(langs, "doc_id")
