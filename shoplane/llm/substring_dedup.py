@@ -1,10 +1,9 @@
-"""Removal of word passages that an earlier document already has, by seed and extend.
+"""Removal of word passages that an earlier document already has, by common seeds.
 
 Seeds are winnowed anchors: every window of ``length`` words picks one short
-word sequence inside it.  Documents are joined on equal seeds, and each match
-is extended to both sides as far as windows under that seed reach.  Where the
-whole surroundings agree the match is settled at once; where they differ, the
-windows on either side of the seed are compared one by one.  Neighbouring
+word sequence inside it.  Documents meet under equal seeds.  Where
+all that the windows under a seed cover agrees, one digest settles the match;
+where it differs, the hashes of these windows are compared one by one.  Neighbouring
 matches merge into maximal repeats of at least ``length`` words.
 
 A word goes if a window over it also starts in a document with a smaller id.
