@@ -83,6 +83,23 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def publish(df: DataFrame, folder: str, **options) -> None:
+    """Write ``df`` as Parquet so that ``folder`` appears whole or not at all; an existing one is kept as it is.
+
+    The files are written beside it under a hidden name and moved at the end,
+    so a job that is run again after a failure never shows a reader new files
+    in place of those it has already read.
+    """
+    spark = df.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    hidden = spark._jvm.org.apache.hadoop.fs.Path(path.getParent(), f"_{path.getName()}-{uuid.uuid4().hex[:12]}")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        df.write.options(**options).parquet(hidden.toString())
+        if not files.rename(hidden, path) and not files.exists(path):
+            raise OSError(f"cannot move {hidden} to {path}")
+
+
 @contextmanager
 def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """Like :func:`stage`, for rows needed only inside the block: the stored copy is deleted at its end."""

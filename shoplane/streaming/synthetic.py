@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from shoplane.functions.wire import decode_lines
 from shoplane.plans.synthetic import encode_events, write_lines
-from shoplane.session import use_utc, work_dir
+from shoplane.session import publish, use_utc, work_dir
 from shoplane.sources.lines import line_stream
 from shoplane.sources.synthetic import generate_events
 from shoplane.sources.tables import SHOP_EVENTS, load_table, stream_folder, stream_table
@@ -47,7 +47,7 @@ def synthetic_event_stream(
 
     def deal(batch: DataFrame, batch_id: int) -> None:
         """Arriving ids in files small enough for one micro-batch each."""
-        batch.write.mode("overwrite").option("maxRecordsPerFile", rows_per_batch).parquet(f"{ids}/arrival={batch_id}")
+        publish(batch, f"{ids}/arrival={batch_id}", maxRecordsPerFile=rows_per_batch)
 
     arriving = stream_table(spark, data_dir, "shop_events").select("event_id")
     arrivals = land_stream(arriving, f"{root}/arrivals", deal, "append", trigger)
@@ -56,9 +56,14 @@ def synthetic_event_stream(
     paced = stream_folder(spark, f"{ids}/arrival=*", T.StructType([SHOP_EVENTS["event_id"]]), max_files_per_trigger=1)
     query = land_stream(generate_events(paced, seed=seed), f"{root}/checkpoint", to_folder(out), "append", trigger)
     try:
-        run(query)
+        # Either query may end the job: without new arrivals the other would wait for ever.
+        while not query.awaitTermination(1) and (stop_when_done or arrivals.isActive):
+            pass
     finally:
         arrivals.stop()
+        query.stop()
+    run(arrivals)
+    run(query)
     return read_landed(spark, out, SHOP_EVENTS)
 
 

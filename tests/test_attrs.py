@@ -67,8 +67,8 @@ def _python_quality(docs):
                 out["(document)"][2] += 1
         for f in fields:
             if obj is None:
-                out[f][0] += 1
-            elif obj.get(f) is None:
+                continue
+            if obj.get(f) is None:
                 out[f][1] += 1
             elif f in ("qty", "cents") and not (
                 type(obj[f]) is int and -(2**31) <= obj[f] < 2**31
@@ -86,6 +86,8 @@ def test_field_quality_matches_python_json(spark, data_root, which):
     want = _python_quality(docs)
     got = {r.field: [r.ok, r.absent, r.mismatched] for r in attrs.attr_field_quality(spark, d).collect()}
     assert got == want
+    assert sum(got["(document)"]) == len(docs)
+    assert all(sum(got[f]) == got["(document)"][0] for f in ("sku", "qty", "cents", "coupon"))
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])

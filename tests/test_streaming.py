@@ -166,3 +166,23 @@ def test_strict_ingest_lands_clean_feed(spark, sf0001, tmp_path):
     want = feed.event_line_decode(spark, sf0001).filter("error IS NULL").select(
         "line_id", "ts_text", "customer_id", "event_type", "product_id", "price")
     _same_rows(landed, want)
+
+
+def test_synthetic_stream_repeats_nothing_after_a_lost_commit(spark, sf0001, tmp_path):
+    from shoplane.streaming.synthetic import synthetic_event_stream
+
+    target = tmp_path / "syn"
+    first = synthetic_event_stream(spark, sf0001, rows_per_batch=300, target=str(target)).count()
+    # As after a stop between writing the arrivals and recording them.
+    for name in ("0", ".0.crc"):
+        (target / "arrivals" / "commits" / name).unlink(missing_ok=True)
+    again = synthetic_event_stream(spark, sf0001, rows_per_batch=300, target=str(target))
+    assert again.count() == first == again.select("event_id").distinct().count()
+
+
+def test_synthetic_stream_stops_when_arrivals_fail(spark, tmp_path):
+    from shoplane.streaming.synthetic import synthetic_event_stream
+
+    (tmp_path / "shop_events.parquet").write_bytes(b"no parquet file")
+    with pytest.raises(Exception, match="shop_events"):
+        synthetic_event_stream(spark, str(tmp_path), target=str(tmp_path / "syn"), stop_when_done=False)
