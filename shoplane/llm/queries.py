@@ -16,6 +16,7 @@ from shoplane.llm.line_rules import apply_line_rules
 from shoplane.llm.quality_model import fit_quality_model, score_quality
 from shoplane.llm.substring_dedup import remove_repeated_passages
 from shoplane.llm.suffix_dedup import remove_repeated_strings
+from shoplane.llm.turn_repair import repair_conversations
 from shoplane.llm.web_archive import header_value, page_of, read_archive, write_archive
 from shoplane.session import work_dir
 
@@ -128,3 +129,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the 13-word passages that an earlier one already has: sizes and a digest of the rest."""
     out = remove_repeated_passages(_table(spark, data_dir, "documents"), length=13)
     return out.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repaired_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Repair ``turns`` and return, for every ``conv_id`` of ``conversations``, its faults, edits and a digest of what is left.
+
+    The digest covers lines of ``role:text``.  A conversation without any turn has no faults and no edits.
+    """
+    lines = F.array_join(F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    found = repair_conversations(turns).select(F.col("conv_id").alias("_id"), *counts, "audit", lines.alias("_lines"))
+    every = conversations.select("conv_id").distinct()
+    out = every.join(found, every["conv_id"].eqNullSafe(found["_id"]), "left")
+    digest = F.sha2(F.coalesce("_lines", F.lit("")).cast("binary"), 256).alias("repaired_sha256")
+    return out.select("conv_id", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts), F.coalesce("audit", F.lit("")).alias("audit"), digest)
