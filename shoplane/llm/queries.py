@@ -18,6 +18,7 @@ from shoplane.llm.substring_dedup import remove_repeated_passages
 from shoplane.llm.suffix_dedup import remove_repeated_strings
 from shoplane.llm.turn_repair import repair_conversations
 from shoplane.llm.web_archive import header_value, page_of, read_archive, write_archive
+from shoplane.llm.whitening import whiten
 from shoplane.session import work_dir
 
 
@@ -143,3 +144,11 @@ def repaired_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     out = every.join(found, every["conv_id"].eqNullSafe(found["_id"]), "left")
     digest = F.sha2(F.coalesce("_lines", F.lit("")).cast("binary"), 256).alias("repaired_sha256")
     return out.select("conv_id", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts), F.coalesce("audit", F.lit("")).alias("audit"), digest)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four main axes of all of them, one row for each axis."""
+    out = whiten(_table(spark, data_dir, "embeddings"), components=4)
+    axes = F.posexplode(F.arrays_zip("whitened", "explained")).alias("axis", "on_axis")
+    rows = out.select("vec_id", "n", "deviation", "identity_error", axes)
+    return rows.select("vec_id", (F.col("axis") + 1).alias("component"), "n", "deviation", "on_axis.whitened", "on_axis.explained", "identity_error")
