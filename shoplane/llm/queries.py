@@ -13,6 +13,7 @@ from shoplane.llm.decontaminate import find_benchmark_items
 from shoplane.llm.jaccard_join import near_duplicate_groups
 from shoplane.llm.language_id import fit_language_model, identify_languages
 from shoplane.llm.line_rules import apply_line_rules
+from shoplane.llm.personal_data import KINDS, find_personal_data, fit_tagger, labelled_lines
 from shoplane.llm.quality_model import fit_quality_model, score_quality
 from shoplane.llm.substring_dedup import remove_repeated_passages
 from shoplane.llm.suffix_dedup import remove_repeated_strings
@@ -152,3 +153,18 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     axes = F.posexplode(F.arrays_zip("whitened", "explained")).alias("axis", "on_axis")
     rows = out.select("vec_id", "n", "deviation", "identity_error", axes)
     return rows.select("vec_id", (F.col("axis") + 1).alias("component"), "n", "deviation", "on_axis.whitened", "on_axis.explained", "identity_error")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the personal data in it: what patterns found, by kind, and all spans.
+
+    Spans read ``kind:start:end``.  ``base_sha256`` is a digest of those that patterns found.
+    """
+    out = find_personal_data(_table(spark, data_dir, "documents"), fit_tagger(labelled_lines()))
+    by_pattern = F.filter("spans", lambda s: s["by_pattern"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["by_pattern"] & (s["kind"] == kind))).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
+    return out.select("doc_id", *counts, F.sha2(listed(by_pattern).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
