@@ -1,9 +1,11 @@
+import hashlib
 import random
 import re
 
 import numpy as np
 import pytest
 
+from shoplane.llm import queries
 from shoplane.llm.personal_data import KINDS, find_by_pattern, find_personal_data, fit_tagger, labelled_lines, marked_words, text_arrays
 from shoplane.llm.sequence_field import SequenceField
 from tests.llm.rows import by_id, documents, texts
@@ -80,6 +82,16 @@ def test_the_field_adds_other_spellings_and_leaves_other_numbers(spark, tagger):
     assert got[21] == []
 
 
+def test_ready_made_job(spark, sf0001):
+    texts = by_id(spark.read.parquet(f"{sf0001}/documents.parquet"))
+    for r in queries.personal_data(spark, sf0001).collect():
+        spans = sorted(plain_spans(texts[r["doc_id"]]), key=lambda s: (KINDS.index(s[0]), s[1]))
+        assert [r[f"n_{kind}"] for kind in KINDS] == [sum(s[0] == kind for s in spans) for kind in KINDS]
+        listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
+        assert r["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(r["spans"].split(",")) or not listed
+
+
 def test_held_out_lines_are_labelled(tagger):
     texts, spans = zip(*labelled_lines(400, seed=77), strict=True)
     found = marked_words(*text_arrays(list(texts)))
