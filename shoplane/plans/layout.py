@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplane.operators.curve import write_along_curve
 from shoplane.operators.layout import audit_layout, bucket, compact, write_partitioned
 from shoplane.session import use_utc, work_dir
 from shoplane.sources.tables import EVENT_COLUMNS, load_table
@@ -169,3 +170,11 @@ FROM ({_LISTING_SQL}) WHERE is_data AND partition_key IS NOT NULL
 GROUP BY 1, 2
 HAVING count(*) >= 2 AND sum(size_bytes) < count(*) * 33554432
 """
+
+
+def two_way_clustered_write(spark: SparkSession, data_dir: str, target: str | None = None, files: int = 64) -> DataFrame:
+    """Write the events so that a search for one customer or one day reads few files; read them back with their ``file``."""
+    use_utc(spark)
+    path = target or work_dir(spark, "two_way_clustered_write")
+    write_along_curve(_events(spark, data_dir), path, ["customer_id", "ts"], files)
+    return spark.read.parquet(path).select(*EVENT_COLUMNS, F.col("_metadata.file_name").alias("file"))
