@@ -2,8 +2,10 @@
 
 Texts of any length are encoded whole.  Long ones are first cut where no match
 of the split pattern can reach across: before white space that follows a
-letter or digit, since matches hold white space only at their start.  Decoding
-works on raw bytes, so ids that end inside a character decode without loss.
+letter or digit, since matches hold white space only at their start.  Very long
+runs of white space, which the split pattern cannot take, are cut out and
+encoded as the one match that they are.  Decoding works on raw bytes, so ids
+that end inside a character decode without loss.
 """
 
 from __future__ import annotations
@@ -23,15 +25,17 @@ PIECE_CHARS = 1 << 15
 OUTPUT_BYTES = 4 << 20
 
 _SAFE_CUT = re.compile(r"(?<=[^\W_])[ \n]")
+#: The characters of the split pattern's ``\s``; Python's own ``\s`` has a few more.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % PIECE_CHARS)
 
 
-@lru_cache(maxsize=2)
-def encoding(rank_file: bytes):
+@lru_cache(maxsize=4)
+def encoding(rank_file: bytes, split_pattern: str = SPLIT_PATTERN):
     """The tiktoken encoding of a rank file's content, without special tokens."""
     import tiktoken
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines()) if token}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=split_pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
@@ -43,8 +47,15 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
-def encode_text(encoder, text: str) -> np.ndarray:
-    parts = [encoder.encode_to_numpy(piece, disallowed_special=()) for piece in pieces(text)]
+def encode_text(rank_file: bytes, text: str) -> np.ndarray:
+    encoder, parts, start = encoding(rank_file), [], 0
+    for space in _LONG_SPACE.finditer(text):
+        # The last character belongs to the word after it, if there is one.
+        end = space.end() - (space.end() < len(text))
+        parts += [encoder.encode_to_numpy(piece, disallowed_special=()) for piece in pieces(text[start : space.start()])]
+        parts.append(encoding(rank_file, r"\s+").encode_to_numpy(text[space.start() : end], disallowed_special=()))
+        start = end
+    parts += [encoder.encode_to_numpy(piece, disallowed_special=()) for piece in pieces(text[start:])]
     return (parts[0] if len(parts) == 1 else np.concatenate(parts)).astype("<u4", copy=False)
 
 
@@ -61,7 +72,7 @@ def encode_and_decode(df: DataFrame, rank_file: bytes, id_col: str = "doc_id", t
         for batch in batches:
             first, held, rows = 0, 0, []
             for i, text in enumerate(batch.column(1)):
-                ids = encode_text(encoder, text.as_py() or "")
+                ids = encode_text(rank_file, text.as_py() or "")
                 rows.append((len(ids), ids.tobytes(), encoder.decode_bytes(ids.tolist())))
                 held += len(rows[-1][1]) + len(rows[-1][2])
                 if held > OUTPUT_BYTES or i == batch.num_rows - 1:

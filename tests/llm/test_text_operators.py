@@ -34,6 +34,17 @@ def test_long_texts_are_cut_where_encoding_allows():
     assert [t for p in parts for t in encoder.encode_ordinary(p)] == encoder.encode_ordinary(text)
 
 
+def test_very_long_white_space(spark):
+    ranks = queries.tokenizer_ranks()
+    encoder = bpe.encoding(ranks)
+    for space in (" " * 40000, " \n" * 20000, "\u3000" * 33000):
+        for text in (f"one{space}two", f"{space}", f"one {space}", f"{space}\x1f.{space}7"):
+            assert bpe.encode_text(ranks, text).tolist() == encoder.encode_ordinary(text)
+    longest = [f"one{' ' * 10**6}two", "\n" * 10**6, f"x{chr(10) * 10**6} y"]
+    for r in bpe.encode_and_decode(documents(spark, longest), ranks).collect():
+        assert bytes(r["decoded"]).decode() == longest[r["doc_id"] // 7] and r["n_tokens"] > 1
+
+
 def test_line_measures_equal_plain_definitions(spark):
     df = documents(spark)
     texts = by_id(df)
