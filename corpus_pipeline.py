@@ -7,7 +7,7 @@ where a stage changes a text, ``n_chars`` follows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplane.llm.bpe import encode_and_decode
@@ -34,27 +34,44 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return _with_text(apply_line_rules(docs).where("kept"), "clean_text", docs.columns)
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, and the new column's name.
+
+    Ids may be null or repeated, so stages tell rows apart by their place.  It
+    is the same on every reading, as each stage reads stored files.
+    """
+    name = "_row"
+    while name in docs.columns:
+        name += "_"
+    return docs.withColumn(name, F.monotonically_increasing_id()), name
+
+
+def _found(rows: DataFrame, number: str) -> DataFrame:
+    return rows.select(F.col(number).alias("_found")).distinct()
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = near_duplicate_groups(docs).select(F.col("doc_id").alias("_id"), "component_id").where("_id <> component_id").distinct()
-    kept = docs.join(groups, F.col("doc_id") == F.col("_id"), "left_anti")
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    return kept.withColumn("_copy", copy).where("_copy = 1 or doc_id is null").select(*docs.columns)
+    """Keep the first document of each group of near-duplicates; rows that only share an id, or have none, are no group."""
+    rows, number = _numbered(docs)
+    later = near_duplicate_groups(rows, id_col=number).where(F.col(number) != F.col("component_id"))
+    return rows.join(_found(later, number), F.col(number) == F.col("_found"), "left_anti").select(*docs.columns)
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave strings that occur more than once only where they occur first; drop documents of which nothing is left."""
-    cut = remove_repeated_strings(docs, length=REPEAT_BYTES, keep_first=True, whole_characters=True).where("n_removed > 0")
-    cut = cut.select(F.col("doc_id").alias("_id"), F.col("kept").cast("string").alias("_kept")).dropDuplicates(["_id"])
-    joined = docs.join(cut, F.col("doc_id") == F.col("_id"), "left").withColumn("_text", F.when(F.col("_id").isNull(), F.col("text")).otherwise(F.col("_kept")))
-    return _with_text(joined.where("_id is null or trim(_text) <> ''"), "_text", docs.columns)
+    rows, number = _numbered(docs)
+    cut = remove_repeated_strings(rows, length=REPEAT_BYTES, keep_first=True, whole_characters=True, id_col=number).where("n_removed > 0")
+    cut = cut.select(F.col(number).alias("_found"), F.col("kept").cast("string").alias("_kept"))
+    joined = rows.join(cut, F.col(number) == F.col("_found"), "left").withColumn("_text", F.when(F.col("_found").isNull(), F.col("text")).otherwise(F.col("_kept")))
+    return _with_text(joined.where("_found is null or trim(_text) <> ''"), "_text", docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
+    rows, number = _numbered(docs)
     items = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    leaks = find_benchmark_items(docs, items).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(leaks, F.col("doc_id") == F.col("_id"), "left_anti").select(*docs.columns)
+    leaks = _found(find_benchmark_items(rows, items, id_col=number), number)
+    return rows.join(leaks, F.col(number) == F.col("_found"), "left_anti").select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
