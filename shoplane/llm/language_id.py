@@ -4,8 +4,9 @@ Linear support vector machines decide one against one: first between
 families, then between the close languages of the winning family only.  They
 see hashed byte n-grams of the whole text.
 
-Fitting uses at most about ``sample_per_language`` texts of each language,
-chosen by a hash of the text; predictions cover every row.
+Fitting uses about ``sample_per_language`` different texts of each of the
+``languages`` most frequent languages, chosen by a hash of the text, and never
+more than their product; predictions cover every row.
 """
 
 from __future__ import annotations
@@ -79,10 +80,11 @@ class LanguageModel:
         return langs, score
 
 
-def fit_language_model(df: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_per_language: int = 600) -> LanguageModel | None:
+def fit_language_model(df: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_per_language: int = 600, languages: int = 50) -> LanguageModel | None:
     """Fit on the rows of ``df`` with a text and a language; None when there are none."""
     known = df.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("text is not null and lang is not null")
-    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    counts = known.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(languages)
+    counts = {r["lang"]: r["n"] for r in counts.collect()}
     if not counts:
         return None
     steps = 1 << 20
@@ -91,9 +93,13 @@ def fit_language_model(df: DataFrame, text_col: str = "text", lang_col: str = "l
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, x, _, _ in batch_vectors(batch.column(0), GRAMS, BITS):
-                yield pa.record_batch([pa.array([v.tobytes() for v in x], pa.binary()), batch.column(1).slice(first, end - first)], ["x", "lang"])
+                yield pa.record_batch([pa.array([v.tobytes() for v in x], pa.binary()), *batch.slice(first, end - first).columns[1:]], ["x", "lang", "hash"])
 
-    rows = known.where(F.pmod(F.xxhash64("text"), F.lit(steps)) < share).mapInArrow(vectors, "x binary, lang string").toArrow()
+    # All copies of a text have its hash: they are chosen together, and one of them is kept.
+    hashed = known.withColumn("hash", F.xxhash64("text"))
+    chosen = hashed.where(F.pmod("hash", F.lit(steps)) < share).dropDuplicates(["lang", "hash"])
+    most = sample_per_language * len(counts)
+    rows = chosen.mapInArrow(vectors, "x binary, lang string, hash bigint").orderBy("hash", "lang").limit(most).toArrow()
     x = np.frombuffer(b"".join(rows["x"].to_pylist()), np.float32).reshape(-1, 1 << BITS)
     return LanguageModel(x, np.array(rows["lang"].to_pylist(), object)) if len(x) else None
 

@@ -5,8 +5,8 @@ unlabelled, a mixture of good and bad.  The share of good texts in that mixture
 is estimated, and a linear model minimises the non-negative unbiased risk.
 Its score is the probability that a text is good.
 
-Fitting uses at most about ``sample_rows`` texts of each kind, chosen by a hash
-of the text; scores cover every row and whole texts.
+Fitting uses at most ``sample_rows`` different texts of each kind, chosen by a
+hash of the text; scores cover every row and whole texts.
 """
 
 from __future__ import annotations
@@ -61,17 +61,19 @@ def _features(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
 
 
 def _sample(texts: DataFrame, rows: int) -> np.ndarray:
-    """Feature vectors of about ``rows`` rows of the one text column, all if there are fewer."""
+    """Feature vectors of at most ``rows`` different texts of the one text column."""
     steps, n = 1 << 20, texts.count()
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, x in _features(batch.column(0)):
-                yield pa.record_batch([pa.array([v.tobytes() for v in x], pa.binary())], ["x"])
-
-    text = F.col(texts.columns[0])
-    chosen = F.pmod(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(steps)) < int(steps * min(1.0, rows / max(n, 1)))
-    found = texts.where(chosen).mapInArrow(vectors, "x binary").toArrow()
+            for first, end, x in _features(batch.column(0)):
+                yield pa.record_batch([pa.array([v.tobytes() for v in x], pa.binary()), batch.column(1).slice(first, end - first)], ["x", "hash"])
+
+    text = F.coalesce(texts.columns[0], F.lit(""))
+    hashed = texts.select(text.alias("text"), F.xxhash64(text).alias("hash"))
+    # All copies of a text have its hash: they are chosen together, and one of them is kept.
+    chosen = hashed.where(F.pmod("hash", F.lit(steps)) < int(steps * min(1.0, rows / max(n, 1)))).dropDuplicates(["hash"])
+    found = chosen.mapInArrow(vectors, "x binary, hash bigint").orderBy("hash").limit(rows).toArrow()
     if not found.num_rows:
         return np.empty((0, 1), np.float32)
     x = np.frombuffer(b"".join(found["x"].to_pylist()), np.float32).reshape(found.num_rows, -1)

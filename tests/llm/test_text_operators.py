@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from shoplane.llm import bpe, queries
+from shoplane.llm import bpe, language_id, quality_model, queries
 from shoplane.llm.chat_format import format_conversations, learned_text, parse_turns
 from shoplane.llm.decontaminate import find_benchmark_items
 from shoplane.llm.language_id import fit_language_model, identify_languages
@@ -120,6 +120,18 @@ def test_models_take_odd_rows_and_empty_tables(spark):
     assert {r["lang_pred"] for r in identify_languages(df, None, ["doc_id"]).collect()} == {"und"}
 
 
+def test_samples_are_bounded_however_often_a_text_occurs(spark, monkeypatch):
+    held = []
+    fit = quality_model.fit_positive_unlabelled
+    monkeypatch.setattr(quality_model, "fit_positive_unlabelled", lambda p, u, prior: held.append((len(p), len(u))) or fit(p, u, prior))
+    texts = spark.range(3000).select(F.when(F.col("id") % 3 == 0, "the same text").otherwise(F.concat(F.lit("text "), "id")).alias("text"))
+    fit_quality_model(texts, texts, sample_rows=100)
+    assert all(50 < n <= 100 for n in held[0])
+    monkeypatch.setattr(language_id, "LanguageModel", lambda x, langs: held.append(langs))
+    fit_language_model(texts.withColumn("lang", F.when(F.col("text") == "the same text", "en").otherwise(F.right("text", F.lit(1)))), sample_per_language=20, languages=5)
+    assert set(held[1]) <= {"en", *"0123456789"} and len(set(held[1])) <= 5 and len(held[1]) <= 100
+
+
 def test_benchmark_items_are_found_exactly(spark):
     item, other = prose(30, 30, 5000), prose(31, 12, 5000)
     changed = item.split(" ")
