@@ -9,12 +9,15 @@ threshold; linked documents, directly or through others, form a group.
   is its pivot.  A document joins the regions of the pivots it shares most
   with, and further ones until too few shingles are left over to hide a link,
   so boundary documents are in several regions and every link lies within one.
+* A region too large for one task may only have a template in common.  It is
+  divided again: its documents now put the shingles that are rare within it
+  first, and only those that still share some of their first ones stay together.
 * Within a region, distances to a document are measured exactly.  Documents
   within the radius of a chosen pivot are linked to it and need no pivot of
   their own; the rest go on with new pivots.  By the triangle inequality, two
   covered documents of different groups can only link if each lies within
   twice the radius of the other's pivot, and exactly those are compared again.
-* A region too large for one task is dealt into parts, which all also hold a
+* A region that is still too large, for so many documents are alike, is dealt into parts, which all also hold a
   few of its documents in common, so that the groups of the parts join up.
   What then lies outside the region's largest group is compared with every
   part, so no link between two parts is missed.
@@ -41,6 +44,9 @@ SPARE = 12
 #: About so many documents of a divided region are held by all of its parts.
 IN_COMMON = 64
 
+#: A shingle is common in a region if so many of about ``IN_COMMON`` of its documents have it.
+COMMON_HOLDERS = 3
+
 
 def shingle_sets(column: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray]]:
     """Row and sorted distinct shingle hashes of each text; A-Z is lower-cased.
@@ -213,10 +219,53 @@ def near_duplicate_groups(
                 a, b = zip(*links, strict=True)
                 yield pa.record_batch([pa.array(a, id_type), pa.array(b, id_type)], ["a", "b"])
 
+    def common_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The shingles that several of a region's documents have; only some documents of each region arrive."""
+
+        def shared(pivot, sets: list[bytes]) -> pa.RecordBatch:
+            values, holders = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_counts=True)
+            return pa.record_batch([pa.array([pivot], pivot_type), pa.array([values[holders >= COMMON_HOLDERS].tobytes()])], ["pivot", "shingles"])
+
+        place, sets = None, []
+        for batch in batches:
+            pivot_type = batch.schema.field("pivot").type
+            for pivot, s in zip(batch.column("pivot").to_pylist(), batch.column("shingles").to_pylist(), strict=True):
+                if pivot != place and sets:
+                    yield shared(place, sets)
+                    sets = []
+                place = pivot
+                sets.append(s)
+        if sets:
+            yield shared(place, sets)
+
+    def rare_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The first shingles of each document when those that are common in its region, which come before it, go last."""
+        place, common = None, np.empty(0, np.uint64)
+        for batch in batches:
+            rows, sizes, heads = [], [], []
+            for i, (pivot, part, guest, _, s) in enumerate(zip(*(c.to_pylist() for c in batch.columns), strict=True)):
+                if (pivot, part) != place:
+                    place, common = (pivot, part), np.empty(0, np.uint64)
+                s = np.frombuffer(s, np.uint64)
+                if not guest:
+                    common = s
+                    continue
+                n = len(s)
+                s = s[np.argsort(np.isin(s, common), kind="stable")]
+                rows.append(i)
+                sizes.append(n)
+                heads.append(signed(s[: n + (-n * percent // 100) + 1 + n // SPARE]))
+            if rows:
+                yield pa.record_batch([batch.column(0).take(pa.array(rows)), batch.column(3).take(pa.array(rows)), pa.array(sizes), pa.array(heads, pa.list_(pa.int64()))], ["pivot", "doc", "n", "head"])
+
+    def sets_at(placed: DataFrame, name: str) -> DataFrame:
+        """The shingle sets of documents ``of`` at each of their ``places``, under the id ``name``."""
+        texts = docs.join(placed, F.col("doc") == F.col("of")).select(F.col(name).alias("doc"), "text", "places")
+        return texts.mapInArrow(region_sets, f"pivot {kind}, part int, guest boolean, doc {kind}, shingles binary")
+
     def joined(placed: DataFrame, name: str, join) -> DataFrame:
         """Links found by ``join`` where documents ``of`` go to ``places`` under the id ``name``."""
-        texts = docs.join(placed, F.col("doc") == F.col("of")).select(F.col(name).alias("doc"), "text", "places")
-        sets = texts.mapInArrow(region_sets, f"pivot {kind}, part int, guest boolean, doc {kind}, shingles binary")
+        sets = sets_at(placed, name)
         return sets.repartition("pivot", "part").sortWithinPartitions("pivot", "part", "guest").mapInArrow(join, f"a {kind}, b {kind}")
 
     described = stage(docs.mapInArrow(describe, f"doc {kind}, n bigint, sum bigint, mixed bigint, head array<bigint>"), "shingle-heads")
@@ -224,34 +273,59 @@ def near_duplicate_groups(
     points = described.where("n > 0 and doc is not null").groupBy(*point).agg(F.min("doc").alias("point"))
 
     heads = described.select("doc", "n", "head").join(points.select("point"), F.col("doc") == F.col("point"), "left_semi")
-    # Extremes are combined map-side and joined back: the holders of a very common shingle never gather in one task.
-    holders = described.where("doc is not null").select("doc", F.explode("head").alias("shingle")).groupBy("shingle")
-    pivots = holders.agg(F.min("doc").alias("pivot"), F.max("doc").alias("last"))
-    pivots = pivots.where("pivot < last").select("shingle", "pivot")
-    seen = heads.select("doc", "n", F.explode("head").alias("shingle")).join(pivots, "shingle")
-    shared = seen.groupBy("doc", "pivot").agg(F.count(F.lit(1)).alias("c"), F.first("n").alias("n"))
-    # Linked documents share more than n / SPARE head shingles; both may leave out just under half of that.
-    most_first = Window.partitionBy("doc").orderBy(F.desc("c"), "pivot")
-    left_over = F.sum("c").over(most_first.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    spare = F.col("n") * (0.99 * percent / (100 + percent) / SPARE)
-    least = F.floor(F.col("n") * (0.99 * percent / 100 / SPARE)) + 1
-    regions = shared.withColumns({"left_over": left_over, "all": F.sum("c").over(Window.partitionBy("doc"))})
-    regions = regions.where((F.col("left_over") > spare) & (F.col("all") >= least)).select("doc", "pivot", "n")
-    regions = stage(regions, "regions")
+
+    def regions_of(heads: DataFrame, holders: DataFrame) -> DataFrame:
+        """The pivots whose regions the documents of ``heads`` (doc, n, head) join; ``holders`` may hold more documents."""
+        # Extremes are combined map-side and joined back: the holders of a very common shingle never gather in one task.
+        pivots = holders.select("doc", F.explode("head").alias("shingle")).groupBy("shingle").agg(F.min("doc").alias("pivot"), F.max("doc").alias("last"))
+        pivots = pivots.where("pivot < last").select("shingle", "pivot")
+        seen = heads.select("doc", "n", F.explode("head").alias("shingle")).join(pivots, "shingle")
+        shared = seen.groupBy("doc", "pivot").agg(F.count(F.lit(1)).alias("c"), F.first("n").alias("n"))
+        # Linked documents share more than n / SPARE head shingles; both may leave out just under half of that.
+        most_first = Window.partitionBy("doc").orderBy(F.desc("c"), "pivot")
+        left_over = F.sum("c").over(most_first.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+        spare = F.col("n") * (0.99 * percent / (100 + percent) / SPARE)
+        least = F.floor(F.col("n") * (0.99 * percent / 100 / SPARE)) + 1
+        chosen = shared.withColumns({"left_over": left_over, "all": F.sum("c").over(Window.partitionBy("doc"))})
+        return stage(chosen.where((F.col("left_over") > spare) & (F.col("all") >= least)).select("doc", "pivot", "n"), "regions")
+
+    def places(numbers: Column, guest: bool) -> Column:
+        return F.transform(numbers, lambda part: F.struct(F.col("pivot"), part.alias("part"), F.lit(guest).alias("guest")))
+
+    def at_places(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(F.col("doc").alias("of")).agg(F.flatten(F.collect_list("places")).alias("places")).hint("merge")
+
+    def divide(large: DataFrame) -> DataFrame:
+        """New regions for the documents of ``large`` (doc, pivot, members), by the shingles that are rare in the old ones."""
+        deals = F.ceil(F.col("members") / part_documents).cast("int")
+        some = large.where(F.pmod(F.xxhash64("doc"), "members") < IN_COMMON).select("doc", places(F.array(F.lit(0)), True).alias("places"))
+        common = sets_at(at_places(some), "doc").repartition("pivot").sortWithinPartitions("pivot").mapInArrow(common_shingles, f"pivot {kind}, shingles binary")
+        lists = large.select("pivot", deals.alias("deals")).distinct().join(common, "pivot")
+        part = F.explode(F.sequence(F.lit(0), F.col("deals") - 1)).alias("part")
+        lists = lists.select("pivot", part, F.lit(False).alias("guest"), F.lit(None).cast(kind).alias("doc"), "shingles")
+        dealt = large.select("doc", places(F.array(F.pmod(F.xxhash64("doc", F.lit(2)), deals).cast("int")), True).alias("places"))
+        both = sets_at(at_places(dealt), "doc").unionByName(lists).repartition("pivot", "part").sortWithinPartitions("pivot", "part", "guest")
+        heads = both.mapInArrow(rare_first, f"pivot {kind}, doc {kind}, n bigint, head array<bigint>")
+        # A shingle only counts within its old region.
+        heads = stage(heads.select("doc", "n", F.transform("head", lambda s: F.xxhash64("pivot", s)).alias("head")), "rare-heads")
+        return regions_of(heads, heads)
+
+    regions = regions_of(heads, described.where("doc is not null"))
+    crowded = regions.groupBy("pivot").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > part_documents)
+    crowded = stage(crowded, "large-regions")
+    if not crowded.isEmpty():
+        divided = divide(regions.join(crowded, "pivot"))
+        regions = stage(regions.join(crowded, "pivot", "left_anti").unionByName(divided).distinct(), "regions")
     parts = F.ceil(F.greatest(F.col("members") / part_documents, F.col("shingles") / part_shingles)).cast("int")
     busy = regions.groupBy("pivot").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("shingles")).where("members > 1")
     own = F.pmod(F.xxhash64("doc", F.lit(1)), "parts").cast("int").alias("own")
     common = (F.pmod(F.xxhash64("doc"), "members") < IN_COMMON).alias("common")
     members = regions.join(busy.withColumn("parts", parts), "pivot").select("doc", "pivot", "parts", own, common)
 
-    def places(numbers: Column, guest: bool) -> Column:
-        return F.transform(numbers, lambda part: F.struct(F.col("pivot"), part.alias("part"), F.lit(guest).alias("guest")))
-
     every = F.sequence(F.lit(0), F.col("parts") - 1)
     held = members.select("doc", places(F.when(F.col("common"), every).otherwise(F.array("own")), False).alias("places"))
-    held = held.groupBy(F.col("doc").alias("of")).agg(F.flatten(F.collect_list("places")).alias("places"))
     # The list of documents in regions grows with the corpus: it is never broadcast.
-    found = connected_components(joined(held.hint("merge"), "of", join_part))
+    found = connected_components(joined(at_places(held), "of", join_part))
 
     divided = members.where("parts > 1")
     if not divided.isEmpty():

@@ -114,6 +114,21 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, n, percent, part,
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_documents_with_a_common_template_meet_nobody(spark, monkeypatch):
+    # Every document has the same frame of 60 words around 120 of its own; some are copies but for a word.
+    frame, rows = prose(90, 60, 5000), []
+    for i in range(400):
+        own = prose(1000 + i, 120, 50000)
+        rows += [f"{frame} {own}"] + [f"{frame} {own} more"] * (i % 40 == 0)
+    stored, stage = [], jaccard_join.stage
+    monkeypatch.setattr(jaccard_join, "stage", lambda df, name: stored.append(name) or stage(df, name))
+    df = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string").repartition(3)
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(df, 4, 85, part_documents=50).collect()}
+    first = {}
+    assert got == {i: first.setdefault(text.removesuffix(" more"), i) for i, text in enumerate(rows)}
+    assert "rare-heads" in stored and "region-visits" not in stored
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     got = {r["node"]: r["component"] for r in connected_components(edges).collect()}
