@@ -128,7 +128,7 @@ def marked_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     cores = np.array([core(w) for _, w, _ in found], int).reshape(-1, 2)
     start = characters[begins[chosen]] - characters[offsets[owner]]
     new = np.flatnonzero(np.diff(chosen, prepend=-2) + np.diff(owner, prepend=-1) != 1)
-    units = np.array([features(*f) for f in found], int).reshape(len(found), -1)
+    units = np.array([features(*f) for f in found], int).reshape(len(found), len(features("", "", "")))
     return Words(owner, start + cores[:, 0], start + cores[:, 1], units, np.diff(np.append(new, len(chosen))))
 
 

@@ -66,6 +66,7 @@ def test_spans_of_whole_texts(spark, tagger):
         assert sorted(tuple(s)[:3] for s in r["spans"] if s["by_pattern"]) == sorted(plain_spans(text))
         assert r["spans"] == sorted(r["spans"], key=lambda s: (KINDS.index(s["kind"]), s["start"]))
     assert find_personal_data(df.limit(0), tagger).count() == 0
+    assert [r["spans"] for r in find_personal_data(documents(spark, ["no numbers at all"]), tagger).collect()] == [[], []]
 
 
 def test_the_field_adds_other_spellings_and_leaves_other_numbers(spark, tagger):
