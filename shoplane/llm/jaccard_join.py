@@ -293,18 +293,19 @@ def near_duplicate_groups(
         return F.transform(numbers, lambda part: F.struct(F.col("pivot"), part.alias("part"), F.lit(guest).alias("guest")))
 
     def at_places(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(F.col("doc").alias("of")).agg(F.flatten(F.collect_list("places")).alias("places")).hint("merge")
+        return rows.groupBy(F.col("doc").alias("of")).agg(F.flatten(F.collect_list("places")).alias("places"))
 
     def divide(large: DataFrame) -> DataFrame:
         """New regions for the documents of ``large`` (doc, pivot, members), by the shingles that are rare in the old ones."""
+        # Stored, these lists have a known size: Spark broadcasts short ones and spares the other texts the shuffle.
         deals = F.ceil(F.col("members") / part_documents).cast("int")
         some = large.where(F.pmod(F.xxhash64("doc"), "members") < IN_COMMON).select("doc", places(F.array(F.lit(0)), True).alias("places"))
-        common = sets_at(at_places(some), "doc").repartition("pivot").sortWithinPartitions("pivot").mapInArrow(common_shingles, f"pivot {kind}, shingles binary")
+        common = sets_at(stage(at_places(some), "region-samples"), "doc").repartition("pivot").sortWithinPartitions("pivot").mapInArrow(common_shingles, f"pivot {kind}, shingles binary")
         lists = large.select("pivot", deals.alias("deals")).distinct().join(common, "pivot")
         part = F.explode(F.sequence(F.lit(0), F.col("deals") - 1)).alias("part")
         lists = lists.select("pivot", part, F.lit(False).alias("guest"), F.lit(None).cast(kind).alias("doc"), "shingles")
         dealt = large.select("doc", places(F.array(F.pmod(F.xxhash64("doc", F.lit(2)), deals).cast("int")), True).alias("places"))
-        both = sets_at(at_places(dealt), "doc").unionByName(lists).repartition("pivot", "part").sortWithinPartitions("pivot", "part", "guest")
+        both = sets_at(stage(at_places(dealt), "region-members"), "doc").unionByName(lists).repartition("pivot", "part").sortWithinPartitions("pivot", "part", "guest")
         heads = both.mapInArrow(rare_first, f"pivot {kind}, doc {kind}, n bigint, head array<bigint>")
         # A shingle only counts within its old region.
         heads = stage(heads.select("doc", "n", F.transform("head", lambda s: F.xxhash64("pivot", s)).alias("head")), "rare-heads")
@@ -325,7 +326,7 @@ def near_duplicate_groups(
     every = F.sequence(F.lit(0), F.col("parts") - 1)
     held = members.select("doc", places(F.when(F.col("common"), every).otherwise(F.array("own")), False).alias("places"))
     # The list of documents in regions grows with the corpus: it is never broadcast.
-    found = connected_components(joined(at_places(held), "of", join_part))
+    found = connected_components(joined(at_places(held).hint("merge"), "of", join_part))
 
     divided = members.where("parts > 1")
     if not divided.isEmpty():
@@ -336,7 +337,6 @@ def near_duplicate_groups(
         visited = divided.join(outside.select("pivot").distinct(), "pivot", "left_semi").select("doc", "group", places(F.array("own"), False).alias("places"))
         visits = visited.unionByName(outside.select("doc", "group", places(every, True).alias("places")))
         visits = visits.groupBy(F.col("doc").alias("of"), "group").agg(F.flatten(F.collect_list("places")).alias("places"))
-        # Stored, the list has a known size: Spark broadcasts a short one and spares the other texts the shuffle.
         between = joined(stage(visits, "region-visits"), "group", join_guests)
         found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(between))
 
