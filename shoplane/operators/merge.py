@@ -6,9 +6,9 @@ fixed bucket count.  A merge reads only the buckets its batch touches
 one winner per key among old and new rows with an algebraic aggregate,
 stages the result as Parquet when the table already exists (cutting the plan's
 dependency on the files about to be replaced) and overwrites exactly those
-bucket folders, one file per bucket: after the merge a key is one row, so a
-bucket cannot be skewed by a hot key.  Untouched buckets
-keep their files.  Since the winner is a max or min over a total order, the
+bucket folders.  A bucket is written by one task, or by several where it is
+larger than the size adaptive execution aims at, so a first batch of any size
+is written in parallel.  Untouched buckets keep their files.  Since the winner is a max or min over a total order, the
 result does not depend on batch order or on applying a batch twice.
 
 One writer per table at a time is assumed.
@@ -68,7 +68,7 @@ def merge_into(
             # The plan reads files that the write below replaces: store the result first.
             merged = until_written.enter_context(staged(merged, "merge"))
         (
-            merged.repartition(buckets, BUCKET_COL)
+            merged.hint("rebalance", BUCKET_COL)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET_COL)

@@ -172,6 +172,46 @@ HAVING count(*) >= 2 AND sum(size_bytes) < count(*) * 33554432
 """
 
 
+def snapshot_cleanup_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots that a newer complete one has replaced, with the files and bytes that deleting them frees.
+
+    A snapshot is complete once it has a ``_SUCCESS`` marker.  Of each data set
+    the complete one that finished last stays, and so do incomplete ones with
+    files younger than it, which may still be in writing.
+    """
+    marker = F.col("path") == F.concat(F.lit("warehouse/"), "dataset", F.lit("/_SUCCESS"))
+    snapshots = (
+        load_table(spark, data_dir, "dataset_files")
+        .dropDuplicates(["path"])
+        .groupBy("dataset")
+        .agg(
+            F.max(F.when(marker, F.col("modified_at"))).alias("finished"),
+            F.max("modified_at").alias("changed"),
+            F.count(F.lit(1)).alias("files"),
+            F.sum("size_bytes").alias("bytes"),
+        )
+        # All before the last slash; a name without one is a data set of its own.
+        .withColumn("data", F.regexp_replace("dataset", "(?s)/[^/]*\\z", "/"))
+    )
+    done = F.when(F.col("finished").isNotNull(), F.struct("finished", "dataset"))
+    kept = snapshots.groupBy("data").agg(F.max(done).alias("kept")).where("kept is not null")
+    complete = F.col("finished").isNotNull()
+    replaced = F.when(complete, F.col("dataset") != F.col("kept.dataset")).otherwise(F.col("changed") < F.col("kept.finished"))
+    return snapshots.join(kept, "data").where(replaced).select("dataset", complete.alias("complete"), "files", "bytes")
+
+
+SNAPSHOT_CLEANUP_PLAN_SQL = r"""
+WITH snapshots AS (
+  SELECT dataset, regexp_replace(dataset, '/[^/]*\z', '/') AS data, count(*) AS files, sum(size_bytes) AS bytes, max(modified_at) AS changed,
+         max(modified_at) FILTER (WHERE path = 'warehouse/' || dataset || '/_SUCCESS') AS finished
+  FROM (SELECT DISTINCT ON (path) * FROM dataset_files) GROUP BY dataset),
+kept AS (SELECT DISTINCT ON (data) data, dataset, finished FROM snapshots WHERE finished IS NOT NULL ORDER BY data, finished DESC, dataset DESC)
+SELECT s.dataset, s.finished IS NOT NULL AS complete, s.files, s.bytes::BIGINT AS bytes
+FROM snapshots s JOIN kept k ON s.data = k.data AND s.dataset <> k.dataset
+WHERE s.finished IS NOT NULL OR s.changed < k.finished
+"""
+
+
 def two_way_clustered_write(spark: SparkSession, data_dir: str, target: str | None = None, files: int = 64) -> DataFrame:
     """Write the events so that a search for one customer or one day reads few files; read them back with their ``file``."""
     use_utc(spark)

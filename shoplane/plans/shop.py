@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplane.functions.money import sum_cents
-from shoplane.session import use_utc
+from shoplane.operators.scores import rank_score
+from shoplane.session import stage, use_utc
 from shoplane.sources.tables import load_table
 
 # Cents of a finite price, rounded half away from zero from its shortest decimal form.
@@ -291,3 +292,34 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = offsets.groupBy("cohort_date", "day_offset").agg(F.count(F.lit(1)).alias("customers"))
     size = F.max(F.when(F.col("day_offset") == 0, F.col("customers"))).over(Window.partitionBy("cohort_date"))
     return counts.withColumn("cohort_size", size)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buying customer with scores from 1 to 5 for how recently, how often and for how much they bought.
+
+    A score counts the fifths of all buying customers that did worse; 5 is best
+    and equal figures have equal scores.
+    """
+    bought = shop_events(spark, data_dir).where("event_type = 'Purchase' and ts is not null")
+    figures = bought.groupBy("customer_id").agg(
+        F.max(F.to_date("ts")).alias("last_date"), F.count(F.lit(1)).alias("purchases"), sum_cents("price").alias("spend")
+    )
+    figures = stage(figures, "customer-figures")
+    customers, latest = figures.agg(F.count(F.lit(1)), F.max("last_date")).first()
+    figures = figures.withColumn("days_since", F.date_diff(F.lit(latest), "last_date"))
+    better = {"recency": -F.col("days_since"), "frequency": F.col("purchases"), "value": F.col("spend")}
+    scores = [rank_score(figures, by, customers).cast("int").alias(name) for name, by in better.items()]
+    return figures.select("customer_id", "days_since", "purchases", "spend", *scores)
+
+
+CUSTOMER_SEGMENTS_SQL = f"""
+WITH figures AS (
+  SELECT customer_id, max(CAST(timezone('UTC', ts) AS DATE)) AS last_date, count(*) AS purchases,
+         COALESCE(sum({CENTS_SQL.format(p='price')}), 0)::DECIMAL(20,2) AS spend
+  FROM shop_events WHERE event_type = 'Purchase' AND ts IS NOT NULL GROUP BY customer_id)
+SELECT customer_id, CAST(max(last_date) OVER () - last_date AS INTEGER) AS days_since, purchases, spend,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_date) - 1) // count(*) OVER () AS INTEGER) AS recency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY purchases) - 1) // count(*) OVER () AS INTEGER) AS frequency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY spend) - 1) // count(*) OVER () AS INTEGER) AS value
+FROM figures
+"""

@@ -102,10 +102,10 @@ def stream_folder(
     return reader.load(folder)
 
 
-def read_written(spark: SparkSession, path: str) -> DataFrame | None:
+def read_written(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The Parquet data under ``path``; None if nothing has been written there yet."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as e:
         if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise

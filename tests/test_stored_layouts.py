@@ -1,8 +1,11 @@
 import datetime as dt
+import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from shoplane.operators.merge import merge_into, read_merged
 from shoplane.plans import activity, attrs, layout
 from tests.oracle import assert_same, duck
 
@@ -62,3 +65,23 @@ def test_files_are_narrow_in_both_columns(spark, data_root, which, tmp_path):
         assert sum(read) / len(read) < 0.3
     # Writing again replaces the data set.
     assert layout.two_way_clustered_write(spark, d, target, files=20).count() == total
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "sf0.01", "odd"])
+def test_cleanup_plan_matches_sql(spark, data_root, which):
+    d = f"{data_root}/{which}"
+    assert_same(layout.snapshot_cleanup_plan(spark, d), d, layout.SNAPSHOT_CLEANUP_PLAN_SQL)
+
+
+def test_large_buckets_are_written_by_several_tasks(spark, tmp_path):
+    target, size = str(tmp_path / "merged"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    rows = spark.range(200_000, numPartitions=8).select("id", F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    spark.conf.set(size, "256k")
+    try:
+        merge_into(spark, rows, target, ["id"], F.max(F.struct("v")), buckets=2)
+        assert sum(f.startswith("part-") for _, _, files in os.walk(target) for f in files) > 2
+        merge_into(spark, rows.where("id < 10").withColumn("v", F.lit("z")), target, ["id"], F.max(F.struct("v")))
+    finally:
+        spark.conf.unset(size)
+    merged = read_merged(spark, target, ["id", "v"])
+    assert merged.count() == merged.select("id").distinct().count() == 200_000 and merged.where("v = 'z'").count() == 10
