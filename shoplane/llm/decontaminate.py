@@ -9,8 +9,9 @@ similarity of their shingles, each weighted by how often it occurs.  A document
 shorter than an item is one window, compared with every item that has enough of
 its shingles.
 
-Fingerprints are only made where a document shares a shingle with an item,
-since windows without one have similarity 0.  Items are compared in blocks of
+Fingerprints are only made where a document shares a shingle with an item, and
+only compared with the items that have one of the shingles there, since all
+others have similarity 0.  So the work does not grow with the number of items.  Items are compared in blocks of
 bounded size, one scan of the documents each, so a benchmark of any size fits.
 """
 
@@ -48,7 +49,7 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 class ItemIndex:
-    """Benchmark items by shingle, and their fingerprints by length and block."""
+    """Benchmark items by shingle, and their fingerprints."""
 
     def __init__(self, texts: list[str], shingle_words: int, radius: int):
         self.grams, self.sizes, self.n, self.radius = [], [], shingle_words, radius
@@ -63,17 +64,13 @@ class ItemIndex:
         order = np.argsort(every, kind="stable")
         self.known, self.owner = every[order], owner[order]
         self.lengths, self.n_grams = np.array(self.sizes, np.int64), np.array([len(g) for g in self.grams], np.int64)
+        #: Words in a shingle: fewer for items that are shorter.
+        self.widths = sorted({min(shingle_words, s) for s in self.sizes if s})
         self.seen = np.zeros(1 << 20, bool)
         self.seen[every >> np.uint64(44)] = True
         cuts = np.linspace(0, 64, radius + 2).astype(int)
         self.blocks = [(np.uint64(a), np.uint64((1 << int(b - a)) - 1)) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        self.by_length: dict[int, tuple] = {}
-        for size in sorted({s for s in self.sizes if s}):
-            items = np.flatnonzero(np.array(self.sizes) == size)
-            prints = np.concatenate([fingerprints(self.grams[i], len(self.grams[i])) for i in items])
-            keys = [prints >> shift & mask for shift, mask in self.blocks]
-            orders = [np.argsort(k, kind="stable") for k in keys]
-            self.by_length[size] = items, prints, [k[o] for k, o in zip(keys, orders, strict=True)], orders
+        self.prints = np.array([fingerprints(g, len(g))[0] if len(g) else 0 for g in self.grams], np.uint64)
 
     def hits(self, grams: np.ndarray) -> np.ndarray:
         """Positions of the shingles that some item has."""
@@ -81,24 +78,23 @@ class ItemIndex:
         place = np.minimum(np.searchsorted(self.known, grams[maybe]), max(len(self.known) - 1, 0))
         return maybe[self.known[place] == grams[maybe]] if len(self.known) else maybe[:0]
 
-    def lengths_at(self, grams: np.ndarray) -> set[int]:
-        """Lengths of the items that have one of these shingles."""
+    def sharing(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Items that have some of these distinct shingles, and how many."""
         begin, end = np.searchsorted(self.known, grams, "left"), np.searchsorted(self.known, grams, "right")
-        return {self.sizes[i] for i in np.unique(np.concatenate([self.owner[a:b] for a, b in zip(begin, end, strict=True)]))}
+        return np.unique(np.concatenate([self.owner[a:b] for a, b in zip(begin, end, strict=True)]), return_counts=True)
 
     def longer(self, grams: np.ndarray, n_words: int, threshold: float) -> np.ndarray:
         """Items of more than ``n_words`` words that share enough of these distinct shingles to be that similar."""
-        begin, end = np.searchsorted(self.known, grams, "left"), np.searchsorted(self.known, grams, "right")
-        items, shared = np.unique(np.concatenate([self.owner[a:b] for a, b in zip(begin, end, strict=True)]), return_counts=True)
+        items, shared = self.sharing(grams)
         return items[(self.lengths[items] > n_words) & (shared / self.n_grams[items] >= threshold)]
 
-    def near(self, size: int, prints: np.ndarray) -> set[tuple[int, int]]:
-        """(window, item) pairs of items of ``size`` words within the Hamming radius."""
-        items, own, keys, orders = self.by_length[size]
-        found = set()
-        for (shift, mask), key, order in zip(self.blocks, keys, orders, strict=True):
-            value = prints >> shift & mask
-            begin, count = np.searchsorted(key, value, "left"), np.searchsorted(key, value, "right")
+    def near(self, prints: np.ndarray, items: np.ndarray) -> set[tuple[int, int]]:
+        """(window, item) pairs within the Hamming radius."""
+        own, found = self.prints[items], set()
+        for shift, mask in self.blocks:
+            value, key = prints >> shift & mask, own >> shift & mask
+            order = np.argsort(key, kind="stable")
+            begin, count = np.searchsorted(key[order], value, "left"), np.searchsorted(key[order], value, "right")
             count -= begin
             window = np.repeat(np.arange(len(prints)), count)
             item = order[np.repeat(begin - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())]
@@ -109,15 +105,18 @@ class ItemIndex:
     def search(self, hashed: np.ndarray, threshold: float) -> Iterator[tuple[int, int, int, float]]:
         """(item, first word, words, similarity) of the best window for each item found in one document."""
         best: dict[int, tuple[float, int]] = {}
-        for n in sorted({min(self.n, size) for size in self.by_length}):
+        for n in self.widths:
             grams = chained(hashed, n)
             hits = self.hits(grams)
-            if len(hits) and len(hashed) < max(self.by_length):
+            if not len(hits):
+                continue
+            if len(hashed) < self.lengths.max():
                 for item in self.longer(np.unique(grams[hits]), len(hashed), threshold).tolist():
                     similarity = weighted_similarity(grams, self.grams[item])
                     if similarity >= threshold:
                         best[item] = similarity, 0
-            for size in sorted(s for s in (self.lengths_at(np.unique(grams[hits])) if len(hits) else ()) if min(self.n, s) == n and s <= len(hashed)):
+            sizes = np.unique(self.lengths[self.sharing(np.unique(grams[hits]))[0]])
+            for size in sizes[(np.minimum(sizes, self.n) == n) & (sizes <= len(hashed))].tolist():
                 width = size - n + 1
                 # Windows that hold a hit, in stretches.
                 steps = np.zeros(len(grams) + 2, np.int64)
@@ -126,7 +125,9 @@ class ItemIndex:
                 inside = np.cumsum(steps)[: len(hashed) - size + 1] > 0
                 edges = np.flatnonzero(np.diff(np.concatenate([[0], inside.astype(np.int8), [0]])))
                 for a, b in zip(edges[::2], edges[1::2], strict=True):
-                    for window, item in self.near(size, fingerprints(grams[a : b + width - 1], width)):
+                    there = hits[np.searchsorted(hits, a) : np.searchsorted(hits, b + width - 1)]
+                    items, _ = self.sharing(np.unique(grams[there]))
+                    for window, item in self.near(fingerprints(grams[a : b + width - 1], width), items[self.lengths[items] == size]):
                         start = a + window
                         similarity = weighted_similarity(grams[start : start + width], self.grams[item])
                         if similarity >= threshold:
@@ -142,7 +143,8 @@ def find_benchmark_items(
 
     Returns the id column, the item's id, ``start`` (first word from 0),
     ``n_words`` and ``similarity``.  Words are compared without regard to the
-    case of A-Z.  Null and empty texts and items match nothing.  Items given
+    case of A-Z.  Of equally similar windows the first one is reported.  Null and
+    empty texts and items match nothing.  Items given
     more than once are reported once for each different id.
     """
     docs = df.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
@@ -165,7 +167,7 @@ def find_benchmark_items(
                     begins, ends, at = words(data, offsets)
                     hashed = word_hashes(data, begins, ends, lower=True)
                     hit = np.zeros(len(hashed) + 1, bool)
-                    for n in {min(shingle_words, s) for s in index.by_length}:
+                    for n in index.widths:
                         hit[index.hits(chained(hashed, n))] = True
                     for d in np.unique(np.searchsorted(at, np.flatnonzero(hit), "right") - 1):
                         found += [(first + int(d), *m) for m in index.search(hashed[at[d] : at[d + 1]], threshold)]
