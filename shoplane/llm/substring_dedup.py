@@ -104,12 +104,14 @@ def remove_repeated_passages(df: DataFrame, length: int = 13, id_col: str = "doc
     judged = stage(judged.where("repeated or differs"), "passage-runs")
 
     still_open = with_found(docs, by_document(judged.where("not repeated"), F.col("place")))
-    single = still_open.mapInArrow(windows, f"doc {kind}, at bigint, window bigint")
-    earlier = single.select("doc", "at", (F.col("doc") > F.min("doc").over(Window.partitionBy("window"))).alias("repeated"))
+    single = stage(still_open.mapInArrow(windows, f"doc {kind}, at bigint, window bigint"), "passage-windows")
+    # One row for each window that several documents have, joined back: a very common window is never gathered.
+    owners = single.groupBy("window").agg(F.min("doc").alias("owner"), F.max("doc").alias("latest")).where("owner < latest")
+    earlier = single.join(owners, "window").where("doc > owner")
 
     first = F.shiftright("place", 32)
     whole = judged.where("repeated").select("doc", first.alias("first"), (first + F.shiftright("place", 16).bitwiseAND(0xFFFF)).alias("last"))
-    found = whole.unionByName(earlier.where("repeated").select("doc", F.col("at").alias("first"), F.col("at").alias("last")))
+    found = whole.unionByName(earlier.select("doc", F.col("at").alias("first"), F.col("at").alias("last")))
     out = with_found(docs, by_document(found, F.col("first"), F.col("last"))).mapInArrow(
         cut, f"doc {kind}, n_words bigint, n_removed bigint, spans array<struct<start: int, end: int>>, kept_text string"
     )
