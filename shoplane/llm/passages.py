@@ -35,13 +35,18 @@ def unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def anchor_runs(docs: DataFrame, find: Finder, once_per_document: bool = False) -> DataFrame:
-    """``doc``, ``place``, ``anchor``, ``context`` and ``copies`` of every run of windows in ``docs`` (doc, text).
-
-    Runs of equal text are combined before the shuffle: within a slice of rows
-    the earliest one stands for all, and ``copies`` counts them.  The others
-    have no copies and an anchor of their own, so a text that is very common
-    does not gather in one place.  With ``once_per_document`` the others in the
-    same document are left out.
+    """Every run of windows in ``docs`` (doc, text): ``doc``, ``place``, ``anchor``, ``deal``, ``context``, ``copies``, ``mixed``.
+
+    Runs are to be dealt by ``deal``, which keeps common texts and anchors from
+    gathering in one place.  Within a slice of rows the earliest of equal runs
+    stands for all, and ``copies`` counts them; the others have no copies and
+    are dealt alone.  With ``once_per_document`` the others in the same document
+    are left out.
+
+    ``mixed`` marks runs whose anchor has several texts within the slice.  Two of
+    these texts are dealt by the anchor, which tells all other slices so, and the
+    rest by their text.  Equal runs may then be dealt apart, but only where the
+    anchor's runs are compared window by window anyway.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,15 +64,23 @@ def anchor_runs(docs: DataFrame, find: Finder, once_per_document: bool = False)
                 leader = np.repeat(order[new], np.diff(np.append(np.flatnonzero(new), len(order))))
                 copies = np.zeros(len(order), np.int64)
                 copies[order[new]] = np.diff(np.append(np.flatnonzero(new), len(order)))
-                anchor = np.where(copies > 0, anchor, mix(context + place.astype(np.uint64) * np.uint64(2) + np.uint64(1)))
+                deal = np.where(copies > 0, anchor, mix(context + np.arange(1, len(order) + 1, dtype=np.uint64)))
+                texts = order[new]
+                texts = texts[np.argsort(anchor[texts], kind="stable")]
+                change = anchor[texts][1:] != anchor[texts][:-1]
+                lowest, highest = np.append(True, change), np.append(change, True)
+                mixed = np.zeros(len(order), bool)
+                mixed[texts] = ~(lowest & highest)
+                between = texts[~lowest & ~highest]
+                deal[between] = mix(context[between])
                 rows = np.arange(len(order))
                 if once_per_document:
                     rows = np.sort(order[new | (age[order] != age[leader])])
-                columns = [ids.take(pa.array(runs.document[rows])), *(pa.array(c[rows]) for c in (place, signed(anchor), signed(context), copies))]
-                yield pa.record_batch(columns, ["doc", "place", "anchor", "context", "copies"])
+                columns = [ids.take(pa.array(runs.document[rows])), *(pa.array(c[rows]) for c in (place, signed(anchor), signed(deal), signed(context), copies, mixed))]
+                yield pa.record_batch(columns, ["doc", "place", "anchor", "deal", "context", "copies", "mixed"])
 
     kind = docs.schema["doc"].dataType.simpleString()
-    return docs.select("doc", "text").mapInArrow(scan, f"doc {kind}, place bigint, anchor bigint, context bigint, copies bigint")
+    return docs.select("doc", "text").mapInArrow(scan, f"doc {kind}, place bigint, anchor bigint, deal bigint, context bigint, copies bigint, mixed boolean")
 
 
 def by_document(rows: DataFrame, *values: Column) -> DataFrame:

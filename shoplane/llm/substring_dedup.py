@@ -92,14 +92,14 @@ def remove_repeated_passages(df: DataFrame, length: int = 13, id_col: str = "doc
     span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
     kind = docs.schema["doc"].dataType.simpleString()
 
-    # Every row of a seed lies in one partition, so all three window functions share one shuffle.
-    same_seed, same_text = Window.partitionBy("anchor"), Window.partitionBy("anchor", "context")
-    dealt = anchor_runs(docs.where("doc is not null"), seeds, once_per_document=True).repartition("anchor")
+    # Runs dealt alike lie in one partition, so all three window functions share one shuffle.
+    same_seed, same_text = Window.partitionBy("deal"), Window.partitionBy("deal", "context")
+    dealt = anchor_runs(docs.where("doc is not null"), seeds, once_per_document=True).drop("anchor").repartition("deal")
     judged = dealt.select(
         "doc",
         "place",
         ((F.col("copies") == 0) | (F.col("doc") > F.min("doc").over(same_text))).alias("repeated"),
-        (F.min("context").over(same_seed) < F.max("context").over(same_seed)).alias("differs"),
+        (F.col("mixed") | (F.min("context").over(same_seed) < F.max("context").over(same_seed))).alias("differs"),
     )
     judged = stage(judged.where("repeated or differs"), "passage-runs")
 

@@ -188,32 +188,31 @@ def remove_repeated_strings(
     span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
     out_schema = pa.schema([("doc", _arrow_type(docs)), ("first", pa.int64()), ("last", pa.int64())])
 
-    # Every row of an anchor lies in one partition, so all window functions share one shuffle.
-    same_anchor, same_text = Window.partitionBy("anchor"), Window.partitionBy("anchor", "context")
+    # Runs dealt alike lie in one partition, so all window functions share one shuffle.
+    same_deal, same_text = Window.partitionBy("deal"), Window.partitionBy("deal", "context")
     here = F.struct("doc", "place")
     first_of_text = (F.col("copies") > 0) & (here == F.min(here).over(same_text))
     alone = first_of_text if keep_first else F.sum("copies").over(same_text) == 1
-    judged = anchor_runs(docs, anchors).repartition("anchor").select(
+    judged = anchor_runs(docs, anchors).repartition("deal").select(
         "doc",
         "place",
         "anchor",
         alone.alias("open"),
         first_of_text.alias("source"),
-        (F.min("context").over(same_anchor) < F.max("context").over(same_anchor)).alias("differs"),
+        (F.col("mixed") | (F.min("context").over(same_deal) < F.max("context").over(same_deal))).alias("differs"),
     )
-    # Each run sends at most one piece to a part.
-    in_part = F.count_if(F.col("open") | F.col("source")).over(same_anchor)
-    judged = judged.withColumn("crowded", in_part * (length + block) > MAX_LENGTH)
     judged = stage(judged.where("not open or differs"), "string-runs")
 
     unsettled = judged.where("differs and (open or source)")
+    # Each run sends at most one piece to a part.
+    crowded = unsettled.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") * (length + block) > MAX_LENGTH)
     run = F.col("place"), F.col("anchor"), F.col("open")
-    dealt = with_found(docs, by_document(unsettled.where("not crowded"), *run)).mapInArrow(
+    dealt = with_found(docs, by_document(unsettled.join(crowded, "anchor", "left_anti"), *run)).mapInArrow(
         pieces, f"deal bigint, doc {kind}, first bigint, open boolean, piece binary"
     )
     sorted_parts = dealt.repartition("deal").sortWithinPartitions("deal").mapInArrow(sort_suffixes, f"doc {kind}, first bigint, last bigint")
 
-    single = with_found(docs, by_document(unsettled.where("crowded"), *run)).where("found is not null").mapInArrow(
+    single = with_found(docs, by_document(unsettled.join(crowded, "anchor", "left_semi"), *run)).where("found is not null").mapInArrow(
         single_windows, f"doc {kind}, at bigint, window bigint, open boolean"
     )
     here = F.struct("doc", "at")

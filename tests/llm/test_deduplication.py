@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from shoplane.llm import jaccard_join, suffix_dedup
+from shoplane.llm import jaccard_join, substring_dedup, suffix_dedup
 from shoplane.llm.components import connected_components
 from shoplane.llm.jaccard_join import near_duplicate_groups
 from shoplane.llm.substring_dedup import remove_repeated_passages
@@ -84,6 +84,28 @@ def test_repeated_passages_equal_brute_force(spark):
         assert got[i] == (len(words), len(gone), " ".join(w for k, w in enumerate(words) if k not in gone))
 
 
+def test_a_passage_in_very_many_documents_is_dealt_to_many_places(spark, monkeypatch):
+    quoted, found, runs_of = prose(50, 30), [], substring_dedup.anchor_runs
+    rows = [f"{prose(500 + i % 90, 20)} {quoted} {prose(900 + i % 90, 20)}" for i in range(240)]
+    monkeypatch.setattr(substring_dedup, "anchor_runs", lambda *args, **kw: found.append(runs_of(*args, **kw)) or found[-1])
+    df = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string").repartition(4)
+    got = {r["doc_id"]: r["kept_text"] for r in remove_repeated_passages(df, 13).collect()}
+    assert got == dict(enumerate(without_earlier_passages(rows)))
+    alike = found[0].groupBy("deal").count().agg({"count": "max"}).first()[0]
+    assert alike <= 2 * 4 < found[0].groupBy("anchor").count().agg({"count": "max"}).first()[0]
+
+
+def without_earlier_passages(rows: list[str], length: int = 13) -> list[str]:
+    seen, out = set(), []
+    for text in rows:
+        words = WORD.findall(text)
+        windows = [tuple(words[j : j + length]) for j in range(len(words) - length + 1)]
+        gone = {j + k for j, window in enumerate(windows) if window in seen for k in range(length)}
+        seen.update(windows)
+        out.append(" ".join(w for k, w in enumerate(words) if k not in gone))
+    return out
+
+
 def family(seed: int) -> list[str]:
     """Copies of one text with more and more changes, some near each other only through a third."""
     rng, words = random.Random(seed), prose(seed, 60).split(" ")
