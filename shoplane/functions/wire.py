@@ -120,7 +120,9 @@ def decode_lines(df: DataFrame, col: str = "value", on_error: str = "flag") -> D
         .withColumn("event_type", F.when(ok, F.get(fields, 2)))
         .withColumn("product_id", F.when(ok, F.get(fields, 3)))
         .withColumn("price", F.when(ok, F.col("_price")))
-        .select(*[c for c in df.columns if c not in DECODED_COLUMNS and c not in ("_fields", "_price")], *DECODED_COLUMNS)
+        # As one generated row the columns are final: a filter on them would otherwise be
+        # moved down to the text and split and parse it again for every use of a column.
+        .select(*[c for c in df.columns if c not in DECODED_COLUMNS and c not in ("_fields", "_price")], F.inline(F.array(F.struct(*DECODED_COLUMNS))))
     )
     # As a filter the check also runs for a caller who reads no decoded column.
     return decoded.where(ok) if on_error == "fail" else decoded

@@ -105,3 +105,12 @@ def test_cents_skip_non_finite_and_reject_huge(spark):
             spark.createDataFrame([(price,)], "p double").select(cents("p")).collect()
     big = spark.createDataFrame([(9.99e17,), (123456789012.345,)], "p double")
     assert [str(r.c) for r in big.select(cents("p").alias("c")).collect()] == ["999000000000000000.00", "123456789012.35"]
+
+
+def test_filter_on_decoded_columns_does_not_parse_the_text_again(spark):
+    # Made up for the test, the broken lines too.
+    lines = spark.createDataFrame([("(2024-01-15 10:20:30.123,CId7,Purchase,PId42,19.99)",), ("(not-a-time,CId7,Purchase,PId42,1)",), ("junk",)], "value string")
+    timed = decode_lines(lines).where("error IS NULL AND ts IS NOT NULL")
+    assert [r.price for r in timed.collect()] == [19.99]
+    plan = timed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
