@@ -3,146 +3,109 @@
 Lines arrive in order of ``received_at``, up to an hour before or after the
 event that they tell of; others do not take part.  So the answer to a question
 about a moment is known once a line has arrived more than an hour after it.
-Each customer and product has a state that holds what is still open, and a timer
-on the arrival clock (the watermark) that settles it.  State, timers and
-progress are kept in the checkpoint: after a restart nothing is lost or told
-twice.
+Every micro-batch answers what has become due with joins and windows of Spark
+over its own events and those that are still open, and lands the latter beside
+the answers for the next one.  A micro-batch that is run again reads and writes
+the same folders, so after a restart nothing is lost or told twice.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from contextlib import nullcontext
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplane.functions.wire import decode_lines
 from shoplane.plans.feed import DECODED_LINES_SQL
-from shoplane.session import use_utc, work_dir
-from shoplane.sources.tables import stream_table
-from shoplane.streaming.sinks import land_stream, read_landed, run, state_partitions, to_folder
+from shoplane.session import delete_folder, use_utc, work_dir
+from shoplane.sources.tables import read_written, stream_table
+from shoplane.streaming.sinks import BATCH_COL, land_stream, read_landed, run, state_partitions, write_batch
 
-HOUR = 3_600_000
+# Microseconds, as times are compared.
+HOUR = 3_600_000_000
 DAY = 24 * HOUR
+WEEK = 7 * DAY
 
 REMINDERS = T.StructType([T.StructField("customer_id", T.StringType()), T.StructField("product_id", T.StringType()), T.StructField("added_ts", T.TimestampType())])
 MATCHES = T.StructType(
     [T.StructField("line_id", T.LongType()), *REMINDERS.fields[:2], T.StructField("purchase_ts", T.TimestampType()), T.StructField("view_ts", T.TimestampType())]
 )
+OPEN = "customer_id string, product_id string, event_type string, at bigint, line_id bigint, received bigint, value string"
 
 
 def punctual_events(lines: DataFrame, event_types: list[str]) -> DataFrame:
-    """Events of these types that arrived within an hour of their time (``at``, in milliseconds).
+    """Events of these types that arrived within an hour of their time (``at``; both times in microseconds)."""
+    events = decode_lines(lines.withColumn("received", F.unix_micros("received_at"))).withColumn("at", F.unix_micros("ts"))
+    wanted = F.col("error").isNull() & F.col("event_type").isin(event_types) & (F.abs(F.col("at") - F.col("received")) <= HOUR)
+    return events.where(wanted).select("customer_id", "product_id", "event_type", "at", "line_id", "received", "value")
 
-    The watermark trails the latest arrival of *any* line by an hour.
+
+def left_carts(events: DataFrame, due: int) -> DataFrame:
+    """Additions to the cart before ``due`` that nothing followed within a day."""
+    # A purchase at the same time follows the addition; of equal additions the last one is judged.
+    in_order = Window.partitionBy("customer_id", "product_id").orderBy("at", F.col("event_type") == "Purchase")
+    followed = F.coalesce(F.lead("at").over(in_order) - F.col("at") <= DAY, F.lit(False))
+    left = events.withColumn("followed", followed).where((F.col("event_type") == "AddToCart") & (F.col("at") < due) & ~F.col("followed"))
+    return left.select("customer_id", "product_id", F.timestamp_micros("at").alias("added_ts"))
+
+
+def matched_purchases(events: DataFrame, due: int) -> DataFrame:
+    """Purchases before ``due`` with the latest view of the week before; a line delivered several times counts once, as first received."""
+    so_far = Window.partitionBy("customer_id", "product_id").orderBy("at")
+    viewed = F.max(F.when(F.col("event_type") == "PageView", F.col("at"))).over(so_far)
+    purchases = events.withColumn("viewed", viewed).where((F.col("event_type") == "Purchase") & (F.col("at") < due))
+    firsts = purchases.groupBy("customer_id", "product_id", "value", "at", "viewed").agg(F.min(F.struct("received", "line_id")).alias("first"))
+    view = F.when(F.col("at") - F.col("viewed") <= WEEK, F.timestamp_micros("viewed"))
+    return firsts.select("first.line_id", "customer_id", "product_id", F.timestamp_micros("at").alias("purchase_ts"), view.alias("view_ts"))
+
+
+def _answer_when_due(lines: DataFrame, target: str, event_types: list[str], answer: Callable, wait: int, trigger: dict | None, partitions: int | None) -> None:
+    """Land ``answer(events, due)`` of every micro-batch; a moment is due once a line arrived more than ``wait`` after it.
+
+    Open is what isn't due yet, and a view for as long as a purchase may follow it.
     """
-    # Rounded up, an arrival is later than a whole millisecond exactly when the line was.
-    arrived = F.timestamp_millis(F.ceil(F.unix_micros("received_at") / 1000).cast("bigint"))
-    events = decode_lines(lines.withColumn("arrived", arrived).withWatermark("arrived", "1 hour"))
-    near = F.abs(F.unix_micros("ts") - F.unix_micros("received_at")) <= HOUR * 1000
-    wanted = F.coalesce(F.col("error").isNull() & near & F.col("event_type").isin(event_types), F.lit(False))
-    # Tied to the arrival, the condition stays above the watermark, which all lines must move.
-    kept = events.where(F.when(F.col("arrived").isNull(), False).otherwise(wanted))
-    return kept.select("customer_id", "product_id", "event_type", F.unix_millis("ts").alias("at"), "line_id", F.unix_micros("received_at").alias("received"), "value", "arrived")
-
-
-def wait_until(state: GroupState, moment: int) -> None:
-    """Call this key again once the watermark has passed ``moment``."""
-    state.setTimeoutTimestamp(max(moment, state.getCurrentWatermarkMs() + 1))
-
-
-def _rows(batches: Iterator[pd.DataFrame], *columns: str) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(batch[c].tolist() for c in columns), strict=True)
-
-
-def left_carts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Additions to the cart that nothing followed within a day; the state holds times of a little over a day."""
-    added, bought = map(set, state.get) if state.exists else (set(), set())
-    for event_type, at in _rows(batches, "event_type", "at"):
-        (bought if event_type == "Purchase" else added).add(at)
-    clock = state.getCurrentWatermarkMs()
-    adds, buys = sorted(added), sorted(bought)
-
-    def followed(at: int) -> bool:
-        return bisect_left(buys, at) < bisect_right(buys, at + DAY) or bisect_right(adds, at) < bisect_right(adds, at + DAY)
-
-    left = [at for at in adds if clock > at + DAY and not followed(at)]
-    adds, buys = ([at for at in times if clock <= at + DAY] for times in (adds, buys))
-    if adds or buys:
-        state.update((adds, buys))
-        wait_until(state, min(adds + buys) + DAY)
-    elif state.exists:
-        state.remove()
-    if left:
-        yield pd.DataFrame({"customer_id": key[0], "product_id": key[1], "added": left})
-
-
-def matched_purchases(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Purchases with the latest view of the week before; the state holds open purchases and the views they may need."""
-    week = 7 * DAY
-    views, *columns = state.get if state.exists else ([], [], [], [], [])
-    views, bought = set(views), {value: (received, line, at) for value, received, line, at in zip(*columns, strict=True)}
-    for event_type, value, *delivery in _rows(batches, "event_type", "value", "received", "line_id", "at"):
-        if event_type == "Purchase":
-            # A line delivered several times counts once, as first received.
-            bought[value] = min(tuple(delivery), bought.get(value, (float("inf"),)))
-        else:
-            views.add(delivery[-1])
-    clock = state.getCurrentWatermarkMs()
-    seen = sorted(views)
-
-    def view_before(at: int) -> int | None:
-        i = bisect_right(seen, at)
-        return seen[i - 1] if i and seen[i - 1] >= at - week else None
-
-    due = sorted((line, at) for _, line, at in bought.values() if clock > at)
-    open_ = {value: d for value, d in bought.items() if clock <= d[2]}
-    # Later purchases can only need the last view before the earliest possible one, and those after it.
-    earliest = min([clock, *(at for *_, at in open_.values())])
-    needed = [view for view in (view_before(earliest),) if view is not None and view < earliest] + seen[bisect_left(seen, earliest) :]
-    if needed or open_:
-        received, lines, times = zip(*open_.values(), strict=True) if open_ else ((), (), ())
-        state.update((needed, list(open_), list(received), list(lines), list(times)))
-        wait_until(state, min([*times, *(view + week for view in needed[-1:])]))
-    elif state.exists:
-        state.remove()
-    if due:
-        lines, times = zip(*due, strict=True)
-        viewed = pd.array([view_before(at) for at in times], dtype="Int64")
-        yield pd.DataFrame({"line_id": lines, "at": times, "viewed": viewed, "customer_id": key[0], "product_id": key[1]})
-
-
-def _settled(events: DataFrame, react: Callable, output: str, remembered: str) -> DataFrame:
-    keyed = events.groupBy("customer_id", "product_id")
-    return keyed.applyInPandasWithState(react, output, remembered, "append", GroupStateTimeout.EventTimeTimeout)
+    made = set()
+
+    def react(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        last, now = (f"{BATCH_COL}={n}" for n in (batch_id - 1, batch_id))
+        clock, still_open = read_written(spark, f"{target}/clock/{last}", "latest bigint"), read_written(spark, f"{target}/open/{last}", OPEN)
+        before = clock.first()["latest"] if clock is not None else None
+        latest = max((t for t in (before, batch.agg(F.max(F.unix_micros("received_at"))).first()[0]) if t is not None), default=0)
+        events = punctual_events(batch, event_types)
+        if still_open is not None:
+            # What is due was answered for good: a line out of order can't change it.
+            events = events.where(F.col("at") >= before - HOUR).unionByName(still_open)
+        due = latest - wait
+        write_batch(answer(events, due), batch_id, f"{target}/out")
+        # The bound on the arrival spares decoding the lines before it again.
+        recent = events.where(F.col("received") >= due - WEEK - HOUR)
+        write_batch(recent.where(F.col("at") >= F.when(F.col("event_type") == "PageView", due - WEEK).otherwise(due)), batch_id, f"{target}/open")
+        write_batch(spark.range(1).select(F.lit(latest).cast("bigint").alias("latest")), batch_id, f"{target}/clock")
+        made.update(f"{target}/{kind}/{now}" for kind in ("open", "clock"))
+        for folder in [f for f in made if not f.endswith((f"/{last}", f"/{now}"))]:
+            delete_folder(spark, folder)
+            made.remove(folder)
+
+    with state_partitions(lines.sparkSession, partitions) if partitions else nullcontext():
+        query = land_stream(lines, f"{target}/checkpoint", react, "append", trigger)
+    run(query)
 
 
 def remind_of_carts(lines: DataFrame, target: str, trigger: dict | None = None, partitions: int | None = None) -> DataFrame:
     """Run the reminders over a stream of feed lines; returns all that were reported so far (see ``cart_reminders``)."""
     spark = use_utc(lines.sparkSession)
-    found = _settled(punctual_events(lines, ["AddToCart", "Purchase"]), left_carts, "customer_id string, product_id string, added bigint", "added array<bigint>, bought array<bigint>")
-    reminders = found.select("customer_id", "product_id", F.timestamp_millis("added").alias("added_ts"))
-    with state_partitions(spark, partitions):
-        query = land_stream(reminders, f"{target}/checkpoint", to_folder(f"{target}/out"), "append", trigger)
-    run(query)
+    _answer_when_due(lines, target, ["AddToCart", "Purchase"], left_carts, DAY + HOUR, trigger, partitions)
     return read_landed(spark, f"{target}/out", REMINDERS)
 
 
 def match_purchases(lines: DataFrame, target: str, trigger: dict | None = None, partitions: int | None = None) -> DataFrame:
     """Run the matching over a stream of feed lines; returns all that were reported so far (see ``purchase_view_match``)."""
     spark = use_utc(lines.sparkSession)
-    output = "line_id bigint, at bigint, viewed bigint, customer_id string, product_id string"
-    remembered = "views array<bigint>, value array<string>, received array<bigint>, line_id array<bigint>, at array<bigint>"
-    found = _settled(punctual_events(lines, ["PageView", "Purchase"]), matched_purchases, output, remembered)
-    times = F.timestamp_millis("at").alias("purchase_ts"), F.timestamp_millis("viewed").alias("view_ts")
-    with state_partitions(spark, partitions):
-        query = land_stream(found.select("line_id", "customer_id", "product_id", *times), f"{target}/checkpoint", to_folder(f"{target}/out"), "append", trigger)
-    run(query)
+    _answer_when_due(lines, target, ["PageView", "Purchase"], matched_purchases, HOUR, trigger, partitions)
     return read_landed(spark, f"{target}/out", MATCHES)
 
 

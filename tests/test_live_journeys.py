@@ -35,3 +35,23 @@ def test_settled_as_time_passes_and_once_after_restarts(spark, sf0001, tmp_path,
         con.execute(f"COPY (SELECT * FROM read_parquet('{feed}/*.parquet')) TO '{before}/event_lines.parquet' (FORMAT PARQUET)")
         assert_same(got, str(before), sql)
     assert sorted(set(told)) == told
+
+
+EVENTS = "customer_id string, product_id string, event_type string, at bigint, line_id bigint, received bigint, value string"
+
+
+def _events(spark, *rows):
+    """Events made up for the test."""
+    return spark.createDataFrame([("c", "p", kind, at, line, at + line, value) for line, (kind, at, value) in enumerate(rows)], EVENTS)
+
+
+def _micros(df, *columns):
+    return sorted(tuple(r) for r in df.selectExpr(*(f"unix_micros({c})" for c in columns)).collect())
+
+
+def test_purchase_finds_the_view_of_exactly_a_week_before(spark):
+    week = journeys.WEEK
+    events = _events(spark, ("PageView", 0, "v"), ("Purchase", week, "a"), ("Purchase", week, "a"), ("Purchase", week + 1, "b"), ("Purchase", week + 5, "not due"))
+    got = journeys.matched_purchases(events, week + 5)
+    assert sorted(r.line_id for r in got.collect()) == [1, 3]
+    assert _micros(got.where("view_ts IS NOT NULL"), "purchase_ts", "view_ts") == [(week, 0)]
