@@ -55,3 +55,9 @@ def test_purchase_finds_the_view_of_exactly_a_week_before(spark):
     got = journeys.matched_purchases(events, week + 5)
     assert sorted(r.line_id for r in got.collect()) == [1, 3]
     assert _micros(got.where("view_ts IS NOT NULL"), "purchase_ts", "view_ts") == [(week, 0)]
+
+
+def test_cart_is_left_when_nothing_follows_within_exactly_a_day(spark):
+    day = journeys.DAY
+    events = _events(spark, ("AddToCart", 0, "a"), ("Purchase", day, "b"), ("AddToCart", day + 1, "c"), ("AddToCart", day + 1, "c"), ("AddToCart", 2 * day + 2, "d"), ("Purchase", 2 * day + 2, "e"))
+    assert _micros(journeys.left_carts(events, 3 * day), "added_ts") == [(day + 1,)]
