@@ -186,3 +186,15 @@ def test_synthetic_stream_stops_when_arrivals_fail(spark, tmp_path):
     (tmp_path / "shop_events.parquet").write_bytes(b"no parquet file")
     with pytest.raises(Exception, match="shop_events"):
         synthetic_event_stream(spark, str(tmp_path), target=str(tmp_path / "syn"), stop_when_done=False)
+
+
+def test_seen_lines_are_remembered_on_disk(spark, tmp_path):
+    from shoplane.sources.tables import EVENT_LINES
+
+    # Made-up lines, two of them alike.
+    spark.createDataFrame([(1, None, "a", "x"), (2, None, "b", "x"), (3, None, "b", "y")], EVENT_LINES).write.parquet(str(tmp_path / "event_lines.parquet"))
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    got = sfeed.stream_line_dedup(spark, str(tmp_path), str(tmp_path / "job"), partitions=2)
+    assert sorted(map(tuple, got.collect())) == [(1, "a", "x"), (3, "b", "y")]
+    assert "RocksDB" in (tmp_path / "job" / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
