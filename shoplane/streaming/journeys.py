@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import nullcontext
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,7 +40,9 @@ OPEN = "customer_id string, product_id string, event_type string, at bigint, lin
 
 def punctual_events(lines: DataFrame, event_types: list[str]) -> DataFrame:
     """Events of these types that arrived within an hour of their time (``at``; both times in microseconds)."""
-    events = decode_lines(lines.withColumn("received", F.unix_micros("received_at"))).withColumn("at", F.unix_micros("ts"))
+    # Searching the text costs far less than decoding it, and most lines tell of other events.
+    named = lines.where(reduce(or_, (F.col("value").contains(t) for t in event_types)))
+    events = decode_lines(named.withColumn("received", F.unix_micros("received_at"))).withColumn("at", F.unix_micros("ts"))
     wanted = F.col("error").isNull() & F.col("event_type").isin(event_types) & (F.abs(F.col("at") - F.col("received")) <= HOUR)
     return events.where(wanted).select("customer_id", "product_id", "event_type", "at", "line_id", "received", "value")
 
@@ -68,6 +72,7 @@ def _answer_when_due(lines: DataFrame, target: str, event_types: list[str], answ
     Open is what isn't due yet, and a view for as long as a purchase may follow it.
     """
     made = set()
+    longest_open = WEEK if "PageView" in event_types else 0
 
     def react(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -82,7 +87,7 @@ def _answer_when_due(lines: DataFrame, target: str, event_types: list[str], answ
         due = latest - wait
         write_batch(answer(events, due), batch_id, f"{target}/out")
         # The bound on the arrival spares decoding the lines before it again.
-        recent = events.where(F.col("received") >= due - WEEK - HOUR)
+        recent = events.where(F.col("received") >= due - longest_open - HOUR)
         write_batch(recent.where(F.col("at") >= F.when(F.col("event_type") == "PageView", due - WEEK).otherwise(due)), batch_id, f"{target}/open")
         write_batch(spark.range(1).select(F.lit(latest).cast("bigint").alias("latest")), batch_id, f"{target}/clock")
         made.update(f"{target}/{kind}/{now}" for kind in ("open", "clock"))

@@ -61,3 +61,13 @@ def test_cart_is_left_when_nothing_follows_within_exactly_a_day(spark):
     day = journeys.DAY
     events = _events(spark, ("AddToCart", 0, "a"), ("Purchase", day, "b"), ("AddToCart", day + 1, "c"), ("AddToCart", day + 1, "c"), ("AddToCart", 2 * day + 2, "d"), ("Purchase", 2 * day + 2, "e"))
     assert _micros(journeys.left_carts(events, 3 * day), "added_ts") == [(day + 1,)]
+
+
+def test_only_lines_that_name_a_wanted_event_are_decoded(spark):
+    # Lines made up for the test; the second has the name in another field.
+    values = ["(2024-01-01 00:00:01.0,CId1,AddToCart,PId1,1.5)", "(2024-01-01 00:00:01.0,AddToCart,PageView,PId1,1.5)", "(2024-01-01 00:00:01.0,CId1,PageView,PId1,1.5)", None]
+    lines = spark.createDataFrame(list(enumerate(values)), "line_id long, value string").selectExpr("*", "timestamp_seconds(1704067201) AS received_at")
+    events = journeys.punctual_events(lines, ["AddToCart", "Purchase"])
+    assert [r.line_id for r in events.collect()] == [0]
+    before_decoding = events._jdf.queryExecution().optimizedPlan().toString().split("Generate ")[-1]
+    assert "Contains(value" in before_decoding
