@@ -37,6 +37,8 @@ def test_repeated_strings_equal_brute_force(spark, length):
                 gone[i : i + length] = True
         kept = bytes(np.frombuffer(data, np.uint8)[~gone])
         assert (got[doc]["n_bytes"], got[doc]["n_removed"], bytes(got[doc]["kept"])) == (len(data), gone.sum(), kept)
+        edges = np.flatnonzero(np.diff(np.concatenate([[0], gone, [0]]))).tolist()
+        assert [(s["start"], s["end"]) for s in got[doc]["spans"]] == list(zip(edges[::2], edges[1::2], strict=True))
 
 
 @pytest.mark.parametrize("keep_first", [False, True])
